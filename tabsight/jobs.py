@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsight.operators import clean, explore, kpis, periods, profile
-from tabsight.sources.tables import ledger_lines, read_table
+from tabsight.operators import clean, explore, kpis, ml, periods, profile, text
+from tabsight.sources import csv_records, requests
+from tabsight.sources.tables import ledger_lines, lexicon, read_table
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -199,3 +200,99 @@ def sorted_rows(spark, base):
 
 def preview_rows(spark, base):
     return explore.preview_rows(_lines(spark, base))
+
+
+# Feedback text
+def _feedback(spark, base):
+    return read_table(spark, base, "feedback")
+
+
+def _lexicon(spark, base):
+    return lexicon(spark, base)
+
+
+def score_sentiment(spark, base):
+    return text.score_sentiment(_feedback(spark, base), _lexicon(spark, base))
+
+
+def sentiment_distribution(spark, base):
+    return text.sentiment_distribution(_feedback(spark, base), _lexicon(spark, base))
+
+
+def sentiment_rates(spark, base):
+    return text.sentiment_rates(_feedback(spark, base), _lexicon(spark, base))
+
+
+def sentiment_rates_by_channel(spark, base):
+    return text.sentiment_rates_by_channel(_feedback(spark, base), _lexicon(spark, base))
+
+
+def product_sentiment_summary(spark, base):
+    return text.product_sentiment_summary(_feedback(spark, base), _lexicon(spark, base))
+
+
+def negative_keywords(spark, base):
+    return text.negative_keywords(_feedback(spark, base), _lexicon(spark, base))
+
+
+def word_frequency(spark, base):
+    return text.word_frequency(_feedback(spark, base))
+
+
+def average_text_length(spark, base):
+    return text.average_text_length(_feedback(spark, base))
+
+
+# Models
+def tfidf_features(spark, base):
+    return ml.tfidf_features(_feedback(spark, base))
+
+
+def stratified_split(spark, base):
+    return ml.stratified_split(_feedback(spark, base), _lexicon(spark, base))
+
+
+def train_text_classifier(spark, base):
+    return ml.train_text_classifier(_feedback(spark, base), _lexicon(spark, base))
+
+
+def train_label_classifier(spark, base):
+    return ml.train_label_classifier(_feedback(spark, base), read_table(spark, base, "feedback_labels"))
+
+
+def predict_feedback_sentiment(spark, base):
+    return ml.predict_feedback_sentiment(_feedback(spark, base), read_table(spark, base, "feedback_labels"))
+
+
+def classification_metrics(spark, base):
+    return ml.classification_metrics(_feedback(spark, base), read_table(spark, base, "feedback_labels"),
+                                     _lexicon(spark, base))
+
+
+# Raw CSV records, headers and API requests
+def csv_scan(spark, base):
+    return csv_records.csv_scan(read_table(spark, base, "csv_lines"))
+
+
+def csv_scan_raw(spark, base):
+    return csv_records.csv_scan_raw(read_table(spark, base, "csv_lines"))
+
+
+def detect_column_roles(spark, base):
+    return csv_records.detect_column_roles(read_table(spark, base, "csv_lines"))
+
+
+def header_role_bindings(spark, base):
+    return csv_records.header_role_bindings(read_table(spark, base, "uploads"))
+
+
+def validate_analyze_requests(spark, base):
+    return requests.validate_analyze_requests(read_table(spark, base, "api_requests"))
+
+
+def json_records_scan(spark, base):
+    return requests.json_records_scan(read_table(spark, base, "api_requests"))
+
+
+def score_text_requests(spark, base):
+    return requests.score_text_requests(read_table(spark, base, "api_requests"), _lexicon(spark, base))
