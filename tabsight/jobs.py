@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsight.operators import clean, explore, kpis, ml, periods, profile, text
+from tabsight.operators import clean, explore, kpis, ml, periods, profile, stats, text
 from tabsight.sources import csv_records, requests
+from tabsight.streaming import incremental
 from tabsight.sources.tables import ledger_lines, lexicon, read_table
 
 
@@ -296,3 +297,37 @@ def json_records_scan(spark, base):
 
 def score_text_requests(spark, base):
     return requests.score_text_requests(read_table(spark, base, "api_requests"), _lexicon(spark, base))
+
+
+# Statistics and sketches
+def top_correlations(spark, base):
+    return stats.top_correlations(_lines(spark, base), _feedback(spark, base))
+
+
+def approx_distinct_products(spark, base):
+    return stats.approx_distinct_products(_lines(spark, base))
+
+
+def approx_summary_quartiles(spark, base):
+    return stats.approx_summary_quartiles(_lines(spark, base))
+
+
+def approx_word_frequency(spark, base):
+    return stats.approx_word_frequency(_feedback(spark, base))
+
+
+# Incremental loads and streams
+def ingest_ledger_rows(spark, base):
+    return incremental.ingest_ledger_rows(spark, base)
+
+
+def stream_monthly_revenue(spark, base):
+    return incremental.stream_monthly_revenue(spark, base)
+
+
+def stream_feedback_sentiment(spark, base):
+    return incremental.stream_feedback_sentiment(spark, base, _lexicon(spark, base))
+
+
+def upsert_feedback_labels(spark, base):
+    return incremental.upsert_feedback_labels(spark, base)
