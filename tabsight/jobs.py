@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsight.operators import clean, explore, kpis, ml, periods, profile, stats, text
-from tabsight.sources import csv_records, requests
+from tabsight.operators import clean, explore, findings, kpis, ml, periods, profile, stats, text
+from tabsight.plans import reports
+from tabsight.session import scratch_path
+from tabsight.sources import csv_records, csv_sink, requests
 from tabsight.streaming import incremental
 from tabsight.sources.tables import ledger_lines, lexicon, read_table
 
@@ -331,3 +333,42 @@ def stream_feedback_sentiment(spark, base):
 
 def upsert_feedback_labels(spark, base):
     return incremental.upsert_feedback_labels(spark, base)
+
+
+# Findings, reports and export
+def segment_recommendations(spark, base):
+    fb = _feedback(spark, base)
+    pairs = stats._rank_pairs(stats.feedback_correlations(fb)).groupBy("upload_id").count() \
+        .withColumnRenamed("count", "n_pairs")
+    return findings.segment_recommendations(fb, _lexicon(spark, base), pairs).select(
+        "upload_id", "item", "action", "priority")
+
+
+def segment_narratives(spark, base):
+    fb = _feedback(spark, base)
+    lex = _lexicon(spark, base)
+    scored = text.with_sentiment(fb.select("feedback_id", "upload_id", "content"), lex)
+    pairs = stats._rank_pairs(stats.feedback_correlations(fb)).groupBy("upload_id").count() \
+        .withColumnRenamed("count", "n_pairs")
+    return findings.narratives(text.rates(scored, ["upload_id"]), findings.top_negative_words(scored, ["upload_id"]),
+                               pairs, ml.train_text_classifier(fb, lex), ["upload_id"])
+
+
+def descriptive_kpis(spark, base):
+    return findings.descriptive_kpis(_lines(spark, base), _feedback(spark, base), _lexicon(spark, base))
+
+
+def analyze_uploaded_rows(spark, base):
+    return reports.analyze_uploaded_rows(_lines(spark, base), _feedback(spark, base),
+                                         read_table(spark, base, "uploads"), _lexicon(spark, base))
+
+
+def analyze_dataset_files(spark, base):
+    return reports.analyze_dataset_files(read_table(spark, base, "csv_lines"), read_table(spark, base, "uploads"),
+                                         _lexicon(spark, base))
+
+
+def export_cleaned_csv(spark, base):
+    path = scratch_path(spark, "upload_csv")
+    csv_sink.write_upload_csv(_lines(spark, base), path)
+    return csv_sink.read_upload_csv(spark, path)

@@ -128,13 +128,20 @@ def impute_mode(lines: DataFrame) -> DataFrame:
                         "n_filled"))
 
 
-def basic_clean(lines: DataFrame) -> DataFrame:
-    """Drop all-null rows, keep the first of raw-equal rows, then normalise whitespace in each cell."""
+def basic_clean_rows(lines: DataFrame) -> DataFrame:
+    """Drop all-null rows, keep the first of raw-equal rows, then normalise whitespace in each cell.
+
+    Keeps line_id, upload_id and line_no with the nine cells.
+    """
     any_cell = F.lit(False)
     for c in LEDGER_VALUE_COLUMNS:
         any_cell = any_cell | F.col(c).isNotNull()
     firsts = first_of_duplicates(lines.where(any_cell))
-    return firsts.select("line_id", "upload_id", *[normalize_ws(c).alias(c) for c in LEDGER_VALUE_COLUMNS])
+    return firsts.select("line_id", "upload_id", "line_no", *[normalize_ws(c).alias(c) for c in LEDGER_VALUE_COLUMNS])
+
+
+def basic_clean(lines: DataFrame) -> DataFrame:
+    return basic_clean_rows(lines).drop("line_no")
 
 
 def clean_uploads(lines: DataFrame) -> DataFrame:

@@ -23,6 +23,29 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
+def _flag_columns(columns: list[str]) -> list[Column]:
+    flags = []
+    for c in columns:
+        present = is_present(c)
+        flags += [F.col(c).isNotNull().alias(f"_nn_{c}"), present.alias(f"_p_{c}"),
+                  (present & parse_number(c).isNotNull()).alias(f"_n_{c}"),
+                  (present & parse_date(c).isNotNull()).alias(f"_d_{c}")]
+    return flags
+
+
+def parsed_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
+    """Per row and value column: non-null, present, parses-as-number and parses-as-date flags.
+
+    Each cell is parsed once here; aggregates then only reference the flags.
+    """
+    return lines.select("upload_id", *_flag_columns(columns))
+
+
+def with_parse_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
+    """The rows with their parse flags added (see :func:`parsed_flags`)."""
+    return lines.select("*", *_flag_columns(columns))
+
+
 def column_profile(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
     """One row per upload: row count and, per value column, presence and parse counts.
 
@@ -31,14 +54,13 @@ def column_profile(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS)
     """
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in columns:
-        present = is_present(c)
         aggs += [
-            (F.count(c) > 0).alias(f"has_{c}"),
-            _count_if(present).alias(f"present_{c}"),
-            _count_if(present & parse_number(c).isNotNull()).alias(f"numeric_{c}"),
-            _count_if(present & parse_date(c).isNotNull()).alias(f"date_{c}"),
+            F.max(F.col(f"_nn_{c}")).alias(f"has_{c}"),
+            _count_if(F.col(f"_p_{c}")).alias(f"present_{c}"),
+            _count_if(F.col(f"_n_{c}")).alias(f"numeric_{c}"),
+            _count_if(F.col(f"_d_{c}")).alias(f"date_{c}"),
         ]
-    prof = lines.groupBy("upload_id").agg(*aggs)
+    prof = parsed_flags(lines, columns).groupBy("upload_id").agg(*aggs)
     for c in columns:
         n, num, dt = F.col(f"present_{c}"), F.col(f"numeric_{c}"), F.col(f"date_{c}")
         prof = prof.withColumn(
@@ -77,15 +99,16 @@ def with_upload_types(lines: DataFrame, prof: DataFrame | None = None) -> DataFr
     prof = column_profile(lines) if prof is None else prof
     keep = ["upload_id", "n_rows"] + [f"has_{c}" for c in LEDGER_VALUE_COLUMNS] + \
            [f"type_{c}" for c in LEDGER_VALUE_COLUMNS]
-    return lines.join(prof.select(*keep), "upload_id")
+    # Parse flags are computed before the join so the predicates after it stay small.
+    return with_parse_flags(lines).join(prof.select(*keep), "upload_id")
 
 
 def cell_fits_type(c: str) -> Column:
     """A present cell of a numeric or date column parses as its type; missing cells always fit."""
     t = F.col(f"type_{c}")
-    return (is_blank(c)
-            | ((t == "numeric") & parse_number(c).isNotNull())
-            | ((t == "date") & parse_date(c).isNotNull())
+    return (~F.col(f"_p_{c}")
+            | ((t == "numeric") & F.col(f"_n_{c}"))
+            | ((t == "date") & F.col(f"_d_{c}"))
             | (t == "categorical"))
 
 
@@ -100,7 +123,7 @@ def row_is_complete_and_valid(columns: list[str] = LEDGER_VALUE_COLUMNS) -> Colu
     """No missing cell in the upload's columns, and every typed cell parses."""
     cond = F.lit(True)
     for c in columns:
-        cond = cond & (~F.col(f"has_{c}") | (is_present(c) & cell_fits_type(c)))
+        cond = cond & (~F.col(f"has_{c}") | (F.col(f"_p_{c}") & cell_fits_type(c)))
     return cond
 
 
@@ -265,13 +288,7 @@ def explorer_profile(lines: DataFrame) -> DataFrame:
     else the first categorical one. The primary metric is a revenue-like
     column, else the first numeric one; the secondary is the next numeric one.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in LEDGER_VALUE_COLUMNS:
-        p = is_present(c)
-        aggs += [(F.count(c) > 0).alias(f"has_{c}"), _count_if(p).alias(f"present_{c}"),
-                 _count_if(p & parse_number(c).isNotNull()).alias(f"numeric_{c}"),
-                 _count_if(p & parse_date(c).isNotNull()).alias(f"date_{c}")]
-    prof = lines.groupBy("upload_id").agg(*aggs)
+    prof = column_profile(lines)
     date_words = ("date", "time", "month", "year")
     dim_words = ("region", "category", "segment", "product")
     metric_words = ("revenue", "sales", "profit", "amount", "value")

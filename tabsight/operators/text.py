@@ -43,10 +43,9 @@ def in_set(x: Column, terms: list[str]) -> Column:
 
 def lexicon_terms(lexicon: DataFrame) -> tuple[list[str], list[str]] | None:
     """Positive and negative terms, or None when the list is too long to inline."""
-    n = lexicon.count()
-    if n > LEXICON_INLINE_LIMIT:
+    rows = lexicon.limit(LEXICON_INLINE_LIMIT + 1).collect()
+    if len(rows) > LEXICON_INLINE_LIMIT:
         return None
-    rows = lexicon.collect()
     pos = sorted(r.term for r in rows if r.polarity > 0)
     neg = sorted(r.term for r in rows if r.polarity < 0)
     return pos, neg
