@@ -67,7 +67,7 @@ def basic_clean(spark, base):
 
 
 def clean_uploads(spark, base):
-    return clean.clean_uploads(_lines(spark, base))
+    return _written(clean.clean_uploads(_lines(spark, base)), spark, "clean_uploads")
 
 
 def cleaning_audit(spark, base):
@@ -96,7 +96,7 @@ def summary_statistics(spark, base):
 
 
 def upload_quality_report(spark, base):
-    return profile.upload_quality_report(_lines(spark, base))
+    return _written(profile.upload_quality_report(_lines(spark, base)), spark, "upload_quality_report")
 
 
 def explorer_profile(spark, base):
@@ -369,6 +369,19 @@ def analyze_dataset_files(spark, base):
 
 
 def export_cleaned_csv(spark, base):
+    """Write one CSV folder per upload, read it back and check every cell survived."""
+    lines = _lines(spark, base)
     path = scratch_path(spark, "upload_csv")
-    csv_sink.write_upload_csv(_lines(spark, base), path)
-    return csv_sink.read_upload_csv(spark, path)
+    csv_sink.write_upload_csv(lines, path)
+    back = csv_sink.read_upload_csv(spark, path)
+    bad = csv_sink.round_trip_mismatches(lines, back).count()
+    if bad:
+        raise RuntimeError(f"{bad} rows changed in the CSV round trip under {path}")
+    return back
+
+
+def _written(df, spark, purpose):
+    """Store a result as a Parquet table in the shared checkpoint folder and return the stored rows."""
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -77,22 +77,29 @@ def drop_invalid_rows(lines: DataFrame) -> DataFrame:
 
 
 def _long_cells(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """(upload, line, column) cells of the columns each upload has, with type and parsed values."""
     return typed.select("upload_id", "line_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"), F.col(f"type_{c}").alias("type"),
-                 F.col(f"has_{c}").alias("has"))
+                 F.col(f"has_{c}").alias("has"), F.col(f"_p_{c}").alias("present"),
+                 F.col(f"_nv_{c}").alias("num"), F.col(f"_dv_{c}").alias("day"))
         for c in columns])).alias("x")).select("upload_id", "line_id", "x.*").where("has").drop("has")
 
 
 def _gap_counts(cells: DataFrame) -> DataFrame:
     return cells.groupBy("upload_id", "column_name", "type").agg(
-        F.sum(F.when(is_blank("raw"), 1).otherwise(0)).cast("long").alias("n_filled"))
+        F.sum(F.when(~F.col("present"), 1).otherwise(0)).cast("long").alias("n_filled"))
 
 
 def impute_median(lines: DataFrame) -> DataFrame:
     """Exact median fill value and gap count per (upload, numeric column), over valid rows."""
-    cells = _long_cells(valid_rows(lines), LEDGER_VALUE_COLUMNS).where(F.col("type") == "numeric")
+    return median_fills(valid_rows(lines))
+
+
+def median_fills(valid: DataFrame) -> DataFrame:
+    """Median fills from valid rows that carry their upload's type columns."""
+    cells = _long_cells(valid, LEDGER_VALUE_COLUMNS).where(F.col("type") == "numeric")
     gaps = _gap_counts(cells)
-    values = cells.select("upload_id", "column_name", "line_id", parse_number("raw").alias("v")).where("v IS NOT NULL")
+    values = cells.select("upload_id", "column_name", "line_id", F.col("num").alias("v")).where("v IS NOT NULL")
     med = exact_quantiles(values, ["upload_id", "column_name"], "v", "line_id", {"median": 0.5})
     return (gaps.join(med, ["upload_id", "column_name"], "left")
                 .select("upload_id", "column_name", F.coalesce("median", F.lit(0.0)).alias("fill_value"), "n_filled"))
@@ -102,22 +109,26 @@ def approx_median_impute(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median fill value from a mergeable quantile sketch (rank error about 1/accuracy)."""
     cells = _long_cells(valid_rows(lines), LEDGER_VALUE_COLUMNS).where(F.col("type") == "numeric")
     out = cells.groupBy("upload_id", "column_name").agg(
-        F.percentile_approx(parse_number("raw"), F.lit(0.5), F.lit(accuracy)).alias("m"),
-        F.sum(F.when(is_blank("raw"), 1).otherwise(0)).cast("long").alias("n_filled"))
+        F.percentile_approx(F.col("num"), F.lit(0.5), F.lit(accuracy)).alias("m"),
+        F.sum(F.when(~F.col("present"), 1).otherwise(0)).cast("long").alias("n_filled"))
     return out.select("upload_id", "column_name", F.coalesce("m", F.lit(0.0)).alias("fill_value"), "n_filled")
 
 
-def _mode_value(raw: Column, typ: Column) -> Column:
+def _mode_value(raw: Column, typ: Column, day: Column, present: Column) -> Column:
     """The value a cell contributes to its column's mode: trimmed text, or the ISO date."""
-    t = trim_ws(raw)
-    return F.when(typ == "date", F.date_format(parse_date(raw), "yyyy-MM-dd")).otherwise(F.when(t != "", t))
+    return F.when(typ == "date", F.date_format(day, "yyyy-MM-dd")).otherwise(F.when(present, trim_ws(raw)))
 
 
 def impute_mode(lines: DataFrame) -> DataFrame:
     """Most frequent value (smallest on ties) and gap count per (upload, categorical or date column)."""
-    cells = _long_cells(valid_rows(lines), LEDGER_VALUE_COLUMNS).where(F.col("type") != "numeric")
+    return mode_fills(valid_rows(lines))
+
+
+def mode_fills(valid: DataFrame) -> DataFrame:
+    """Mode fills from valid rows that carry their upload's type columns."""
+    cells = _long_cells(valid, LEDGER_VALUE_COLUMNS).where(F.col("type") != "numeric")
     gaps = _gap_counts(cells)
-    counts = (cells.select("upload_id", "column_name", _mode_value(F.col("raw"), F.col("type")).alias("v"))
+    counts = (cells.select("upload_id", "column_name", _mode_value(F.col("raw"), F.col("type"), F.col("day"), F.col("present")).alias("v"))
                    .where("v IS NOT NULL").groupBy("upload_id", "column_name", "v").agg(F.count(F.lit(1)).alias("n")))
     best = counts.groupBy("upload_id", "column_name").agg(
         F.min_by("v", F.struct((-F.col("n")).alias("nn"), F.col("v"))).alias("mode"))
@@ -153,22 +164,24 @@ def clean_uploads(lines: DataFrame) -> DataFrame:
     the others with the mode; then keep the first of rows that became equal.
     Fill values come from the valid rows before de-duplication.
     """
-    prof = column_profile(lines)
-    valid = valid_rows(lines, prof)
-    fills = (impute_median(lines).withColumn("fill", F.col("fill_value").cast("string"))
+    typed = with_upload_types(lines, column_profile(lines)).checkpoint()
+    return _clean_valid(typed.where(row_is_valid()))
+
+
+def _clean_valid(valid: DataFrame) -> DataFrame:
+    fills = (median_fills(valid).withColumn("fill", F.col("fill_value").cast("string"))
              .select("upload_id", "column_name", "fill")
-             .unionByName(impute_mode(lines).select("upload_id", "column_name",
-                                                    F.col("fill_value").alias("fill"))))
+             .unionByName(mode_fills(valid).select("upload_id", "column_name", F.col("fill_value").alias("fill"))))
     fill_wide = fills.groupBy("upload_id").agg(*[
         F.max(F.when(F.col("column_name") == c, F.col("fill"))).alias(f"fill_{c}") for c in LEDGER_VALUE_COLUMNS])
     joined = valid.join(fill_wide, "upload_id", "left")
     outs, imputed = [], []
     for c in LEDGER_VALUE_COLUMNS:
         typ = F.col(f"type_{c}")
-        value = (F.when(typ == "numeric", parse_number(c).cast("string"))
-                 .when(typ == "date", F.date_format(parse_date(c), "yyyy-MM-dd"))
-                 .otherwise(F.when(trim_ws(c) != "", trim_ws(c))))
-        gap = F.col(f"has_{c}") & is_blank(c)
+        value = (F.when(typ == "numeric", F.col(f"_nv_{c}").cast("string"))
+                 .when(typ == "date", F.date_format(F.col(f"_dv_{c}"), "yyyy-MM-dd"))
+                 .otherwise(F.when(F.col(f"_p_{c}"), trim_ws(c))))
+        gap = F.col(f"has_{c}") & ~F.col(f"_p_{c}")
         outs.append(F.when(gap, F.col(f"fill_{c}")).otherwise(value).alias(c))
         imputed.append(F.when(gap, 1).otherwise(0))
     filled = joined.select("line_id", "upload_id", "line_no", *outs, sum(imputed).cast("int").alias("n_imputed"))
@@ -180,19 +193,18 @@ def clean_uploads(lines: DataFrame) -> DataFrame:
 
 def cleaning_audit(lines: DataFrame) -> DataFrame:
     """Per upload: invalid rows, duplicates, imputed and trimmed cells, with one message per count."""
-    prof = column_profile(lines)
-    typed = with_upload_types(lines, prof)
+    typed = with_upload_types(lines, column_profile(lines)).checkpoint()
     trimmed = sum(F.when(F.col(f"type_{c}") == "categorical",
                          F.when(F.col(c).isNotNull() & (trim_ws(c) != F.col(c)), 1).otherwise(0)).otherwise(0)
                   for c in LEDGER_VALUE_COLUMNS)
-    imputed = sum(F.when(F.col(f"has_{c}") & is_blank(c), 1).otherwise(0) for c in LEDGER_VALUE_COLUMNS)
+    imputed = sum(F.when(F.col(f"has_{c}") & ~F.col(f"_p_{c}"), 1).otherwise(0) for c in LEDGER_VALUE_COLUMNS)
     valid = row_is_valid()
     per = typed.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_input"),
         F.sum(F.when(~valid, 1).otherwise(0)).cast("long").alias("invalid_rows"),
         F.sum(F.when(valid, imputed).otherwise(0)).cast("long").alias("imputed_cells"),
         F.sum(trimmed).cast("long").alias("trimmed_cells"))
-    cleaned = clean_uploads(lines).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_output"))
+    cleaned = _clean_valid(typed.where(valid)).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_output"))
     out = per.join(cleaned, "upload_id", "left").fillna(0, ["n_output"])
     out = out.withColumn("duplicates_removed",
                          (F.col("n_input") - F.col("invalid_rows") - F.col("n_output")).cast("long"))

@@ -56,8 +56,8 @@ def financial_metrics(lines: DataFrame) -> DataFrame:
 def prepare_ledger(lines: DataFrame) -> DataFrame:
     """Rows with metrics, ``period``, ``period_ord`` and the upload's row count ``_n_rows``."""
     base = lines.select("line_id", "upload_id", "line_no", "order_date", "region", "category", "product",
-                        "revenue", "cost", "profit", "loss", "units")
-    facts = base.groupBy("upload_id").agg(*_flag_aggs(), *period_mode_aggs())
+                        "revenue", "cost", "profit", "loss", "units", parse_date("order_date").alias("_day"))
+    facts = base.groupBy("upload_id").agg(*_flag_aggs(), *period_mode_aggs(F.col("_day")))
     facts = facts.select("upload_id", "_has_profit", "_has_loss", "_n_rows",
                          period_mode_expr().alias("period_mode"))
     j = base.join(facts, "upload_id").withColumns(_metric_columns())
@@ -234,9 +234,8 @@ def growth_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def growth_rate(lines: DataFrame) -> DataFrame:
-    prepared = prepare_ledger(lines)
-    sums = period_sums(prepared)
-    uploads = prepared.groupBy("upload_id").agg(F.lit(0).alias("_x")).select("upload_id")
+    sums = period_sums(prepare_ledger(lines))
+    uploads = lines.select("upload_id").distinct()
     g = growth_from_sums(sums)
     # Uploads whose rows all lack a period still get a (fallback) growth row.
     missing = F.col("n_periods").isNull()

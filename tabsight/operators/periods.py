@@ -31,9 +31,9 @@ def row_periods(lines: DataFrame) -> DataFrame:
             .select("line_id", "upload_id", "bucket", F.concat(F.lit("P"), F.col("bucket")).alias("period")))
 
 
-def period_mode_aggs() -> list[Column]:
-    """Aggregates (per upload) that :func:`period_mode_expr` needs."""
-    day = parse_date("order_date")
+def period_mode_aggs(day: Column | None = None) -> list[Column]:
+    """Aggregates (per upload) that :func:`period_mode_expr` needs; ``day`` is the parsed order date."""
+    day = parse_date("order_date") if day is None else day
     return [F.count(day).alias("_n_dated"), F.count_distinct(month_ordinal(day)).alias("_n_months")]
 
 
@@ -59,7 +59,7 @@ def with_periods(df: DataFrame) -> DataFrame:
     buckets 'P1'..'Pk'. Columns of ``df`` pass through.
     """
     joined = df if "period_mode" in df.columns else df.join(period_modes(df), "upload_id")
-    day = parse_date("order_date")
+    day = F.col("_day") if "_day" in df.columns else parse_date("order_date")
     dated = joined.where(F.col("period_mode") != "position").withColumns({
         "period": F.when(F.col("period_mode") == "month", month_label(day))
                    .otherwise(F.date_format(day, "yyyy")),
@@ -70,7 +70,7 @@ def with_periods(df: DataFrame) -> DataFrame:
         "period": F.concat(F.lit("P"), F.col("bucket")),
         "period_ord": F.col("bucket").cast("long"),
     }).drop("bucket")
-    return dated.unionByName(positional).drop("period_mode")
+    return dated.unionByName(positional).drop("period_mode", "_day")
 
 
 def calendar_periods(lines: DataFrame) -> DataFrame:

@@ -42,8 +42,21 @@ def parsed_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) ->
 
 
 def with_parse_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
-    """The rows with their parse flags added (see :func:`parsed_flags`)."""
-    return lines.select("*", *_flag_columns(columns))
+    """The rows with parsed values ``_nv_c`` (number), ``_dv_c`` (date) and the flags of :func:`parsed_flags`.
+
+    Values are parsed in one projection and the flags derived from them in
+    the next, so every cell is parsed once however often it is used.
+    """
+    values = []
+    for c in columns:
+        values += [is_present(c).alias(f"_p_{c}"), parse_number(c).alias(f"_nv_{c}"), parse_date(c).alias(f"_dv_{c}")]
+    parsed = lines.select("*", *values)
+    flags = []
+    for c in columns:
+        flags += [F.col(c).isNotNull().alias(f"_nn_{c}"),
+                  (F.col(f"_p_{c}") & F.col(f"_nv_{c}").isNotNull()).alias(f"_n_{c}"),
+                  (F.col(f"_p_{c}") & F.col(f"_dv_{c}").isNotNull()).alias(f"_d_{c}")]
+    return parsed.select("*", *flags)
 
 
 def column_profile(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
@@ -305,14 +318,15 @@ def explorer_profile(lines: DataFrame) -> DataFrame:
     arr = F.array(*cols)
 
     def first_name(pred):
-        return F.filter(arr, pred)[0]["name"]
+        return F.try_element_at(F.filter(arr, pred), F.lit(1))["name"]
 
     date_col = first_name(lambda x: x["has"] & x["datey"])
     dim = F.coalesce(date_col, first_name(lambda x: x["has"] & x["dimlike"] & ~x["numeric"]),
                      first_name(lambda x: x["has"] & ~x["numeric"]), first_name(lambda x: x["has"]))
     numerics = F.filter(arr, lambda x: x["has"] & x["numeric"])
-    primary = F.coalesce(first_name(lambda x: x["has"] & x["numeric"] & x["metriclike"]), numerics[0]["name"])
-    secondary = F.filter(numerics, lambda x: x["name"] != primary)[0]["name"]
+    primary = F.coalesce(first_name(lambda x: x["has"] & x["numeric"] & x["metriclike"]),
+                         F.try_element_at(numerics, F.lit(1))["name"])
+    secondary = F.try_element_at(F.filter(numerics, lambda x: x["name"] != primary), F.lit(1))["name"]
     return prof.select("upload_id", "n_rows", date_col.alias("date_column"), dim.alias("dimension"),
                        primary.alias("primary_metric"), secondary.alias("secondary_metric"))
 

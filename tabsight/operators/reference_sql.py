@@ -499,3 +499,105 @@ raw AS (SELECT t.feedback_id, t.upload_id, t.term, t.tf,
                t.tf * (ln((1.0 + n.n) / (1.0 + v.df)) + 1.0) AS raw
         FROM tf t JOIN vocab v USING (upload_id, term) JOIN n USING (upload_id) WHERE v.rk <= 1000)
 SELECT feedback_id, upload_id, term, tf, raw / sqrt(sum(raw * raw) OVER (PARTITION BY feedback_id)) AS weight FROM raw"""
+
+SUMMARY_STATISTICS_SQL = f"""
+WITH {_CELLS_CTE},
+num AS (SELECT upload_id, column_name, {number('raw')} AS v FROM cell_types WHERE type = 'numeric'),
+nums AS (
+  SELECT upload_id, column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+         quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+  FROM num GROUP BY 1, 2),
+oth AS (SELECT upload_id, column_name, raw, count(*) AS freq FROM cell_types
+        WHERE type <> 'numeric' AND is_present GROUP BY 1, 2, 3),
+others AS (SELECT upload_id, column_name, sum(freq) AS count, count(*) AS "unique",
+                  arg_min(raw, (-freq, raw)) AS top, max(freq) AS freq FROM oth GROUP BY 1, 2)
+SELECT t.upload_id, t.column_name,
+       CAST(coalesce(CASE WHEN t.type = 'numeric' THEN n.count ELSE o.count END, 0) AS BIGINT) AS count,
+       n.mean, n.std, n.min, n.p25, n.p50, n.p75, n.max, o."unique", o.top, o.freq
+FROM typed t LEFT JOIN nums n USING (upload_id, column_name) LEFT JOIN others o USING (upload_id, column_name)"""
+
+UPLOAD_QUALITY_REPORT_SQL = f"""
+WITH {_CELLS_CTE},
+per AS (SELECT upload_id, count(*) AS n_rows FROM lines GROUP BY 1),
+cols AS (SELECT upload_id, CAST(count(*) AS INTEGER) AS n_columns,
+                sum(CASE WHEN n_present = 0 THEN 0.0 ELSE 1.0 - greatest(greatest(n_numeric, n_date),
+                    n_present - greatest(n_numeric, n_date)) / n_present END) / count(*) AS inconsistency
+         FROM typed GROUP BY 1),
+miss AS (SELECT upload_id, count(*) FILTER (WHERE NOT is_present) AS missing
+         FROM parsed JOIN typed USING (upload_id, column_name) GROUP BY 1),
+ok_lines AS (SELECT line_id FROM cell_types GROUP BY line_id HAVING bool_and(is_present AND fits)),
+dv AS (SELECT upload_id, count(*) AS distinct_valid FROM (
+         SELECT DISTINCT upload_id, {', '.join(_V)} FROM lines WHERE line_id IN (SELECT line_id FROM ok_lines))
+       GROUP BY 1),
+base AS (
+  SELECT p.upload_id, p.n_rows, coalesce(c.n_columns, 0) AS n_columns,
+         (p.n_rows - coalesce(dv.distinct_valid, 0)) / p.n_rows AS unclean_ratio,
+         coalesce(m.missing, 0) / greatest(p.n_rows * coalesce(c.n_columns, 0), 1) AS missing_ratio,
+         coalesce(c.inconsistency, 0.0) AS inconsistency
+  FROM per p LEFT JOIN cols c USING (upload_id) LEFT JOIN miss m USING (upload_id) LEFT JOIN dv USING (upload_id)),
+graded AS (
+  SELECT upload_id, n_rows, n_columns,
+         CASE WHEN unclean_ratio < 0.05 THEN 'pass' WHEN unclean_ratio < 0.20 THEN 'warning' ELSE 'fail' END AS cleanliness,
+         CASE WHEN missing_ratio < 0.05 THEN 'pass' WHEN missing_ratio < 0.20 THEN 'warning' ELSE 'fail' END AS completeness,
+         CASE WHEN inconsistency < 0.10 THEN 'pass' WHEN inconsistency < 0.25 THEN 'warning' ELSE 'fail' END AS consistency,
+         CASE WHEN n_rows > 50 THEN 'pass' ELSE 'warning' END AS robustness,
+         CASE WHEN n_columns > 3 THEN 'pass' ELSE 'warning' END AS diversity
+  FROM base),
+counted AS (
+  SELECT *, (cleanliness = 'fail')::INT + (completeness = 'fail')::INT + (consistency = 'fail')::INT AS fails,
+         (cleanliness = 'warning')::INT + (completeness = 'warning')::INT + (consistency = 'warning')::INT
+           + (robustness = 'warning')::INT + (diversity = 'warning')::INT AS warns
+  FROM graded)
+SELECT upload_id, n_rows, n_columns, cleanliness, completeness, consistency, robustness, diversity,
+       CAST(greatest(0, 100 - 40 * fails - 15 * warns) AS INTEGER) AS score,
+       CASE WHEN fails > 0 THEN 'red' WHEN warns >= 2 THEN 'yellow' ELSE 'green' END AS status
+FROM counted"""
+
+CHART_RECOMMENDATIONS_SQL = f"""
+WITH {_PERIODS_CTE},
+np AS (SELECT upload_id, count(*) AS n FROM psums GROUP BY 1),
+nk AS (SELECT upload_id,
+              least(count(DISTINCT {label_or_null('category')}), 12) AS n_cat,
+              least(count(DISTINCT {label_or_null('region')}), 10) AS n_reg,
+              least(count(DISTINCT {label_or_null('product')}), 10) AS n_prod
+       FROM lines GROUP BY 1),
+j AS (SELECT m.upload_id, coalesce(np.n, 0) AS n_per, nk.n_cat, nk.n_reg, nk.n_prod
+      FROM modes m LEFT JOIN np USING (upload_id) JOIN nk USING (upload_id))
+SELECT upload_id, 'profitLoss' AS chart, n_per AS n_points, 'bar' AS type, 'period' AS x_key,
+       ['profit', 'loss'] AS y_keys, 'currency' AS value_type FROM j
+UNION ALL SELECT upload_id, 'revenueExpenses', n_per, CASE WHEN n_per > 6 THEN 'line' ELSE 'bar' END, 'period',
+       ['revenue', 'expenses'], 'currency' FROM j
+UNION ALL SELECT upload_id, 'salesByCategory', n_cat, CASE WHEN n_cat <= 6 THEN 'pie' ELSE 'bar_horizontal' END,
+       'category', ['sales'], 'currency' FROM j
+UNION ALL SELECT upload_id, 'regionalPerformance', n_reg, CASE WHEN n_reg <= 10 THEN 'bar' ELSE 'bar_horizontal' END,
+       'region', ['sales', 'profit'], 'currency' FROM j
+UNION ALL SELECT upload_id, 'topProducts', n_prod, 'bar_horizontal', 'product', ['sales', 'profit'], 'currency' FROM j"""
+
+_NUMERIC_POS = ", ".join(f"('{c}', {i})" for i, c in enumerate(NUMERIC_CANDIDATES))
+
+TOP_CORRELATIONS_SQL = f"""
+WITH {_CELLS_CTE},
+pos(column_name, pos) AS (VALUES {_NUMERIC_POS}),
+okcols AS (SELECT upload_id, column_name, pos FROM typed JOIN pos USING (column_name) WHERE type = 'numeric'),
+vals AS (SELECT line_id, upload_id, column_name, {number('raw')} AS v FROM cells),
+lpairs AS (
+  SELECT a.upload_id, a.column_name AS a, b.column_name AS b FROM okcols a JOIN okcols b USING (upload_id)
+  WHERE a.pos < b.pos),
+lstats AS (
+  SELECT p.upload_id, p.a, p.b, regr_count(vb.v, va.v) AS n, regr_sxx(vb.v, va.v) AS sxx,
+         regr_syy(vb.v, va.v) AS syy, regr_sxy(vb.v, va.v) AS sxy
+  FROM lpairs p JOIN vals va ON va.upload_id = p.upload_id AND va.column_name = p.a
+  JOIN vals vb ON vb.line_id = va.line_id AND vb.column_name = p.b GROUP BY 1, 2, 3),
+fstats AS (
+  SELECT upload_id, 'rating' AS a, 'price' AS b, regr_count(p, r) AS n, regr_sxx(p, r) AS sxx, regr_syy(p, r) AS syy,
+         regr_sxy(p, r) AS sxy
+  FROM (SELECT upload_id, CAST(rating AS DOUBLE) AS r, CASE WHEN isnan(price) THEN NULL ELSE price END AS p FROM feedback)
+  GROUP BY 1),
+allp AS (
+  SELECT upload_id, a, b, CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) ELSE 0.0 END AS r
+  FROM (SELECT * FROM lstats UNION ALL SELECT * FROM fstats)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY abs(r) DESC, a DESC, b DESC) AS rk FROM allp)
+SELECT upload_id, a || ' vs ' || b AS factor,
+       CASE WHEN r > 0 THEN 'positive' WHEN r < 0 THEN 'negative' ELSE 'neutral' END AS relationship,
+       {round_half_away('abs(r)', 3)} AS strength, r
+FROM ranked WHERE rk <= 5"""

@@ -13,6 +13,7 @@ REFERENCE_SQL: dict[str, str] = {
     "basic_clean": operators_sql.BASIC_CLEAN_SQL,
     "breakdown_share": operators_sql.BREAKDOWN_SHARE_SQL,
     "calendar_periods": operators_sql.CALENDAR_PERIODS_SQL,
+    "chart_recommendations": operators_sql.CHART_RECOMMENDATIONS_SQL,
     "classification_metrics": operators_sql.CLASSIFICATION_METRICS_SQL,
     "coerce_dates": operators_sql.COERCE_DATES_SQL,
     "coerce_numeric": operators_sql.COERCE_NUMERIC_SQL,
@@ -49,11 +50,14 @@ REFERENCE_SQL: dict[str, str] = {
     "sentiment_rates_by_channel": operators_sql.SENTIMENT_RATES_BY_CHANNEL_SQL,
     "sentiment_rates": operators_sql.SENTIMENT_RATES_SQL,
     "sorted_rows": operators_sql.SORTED_ROWS_SQL,
+    "summary_statistics": operators_sql.SUMMARY_STATISTICS_SQL,
     "tfidf_features": operators_sql.TFIDF_FEATURES_SQL,
+    "top_correlations": operators_sql.TOP_CORRELATIONS_SQL,
     "top_products": operators_sql.TOP_PRODUCTS_SQL,
     "trim_categoricals": operators_sql.TRIM_CATEGORICALS_SQL,
     "type_consistency": operators_sql.TYPE_CONSISTENCY_SQL,
     "unclean_rows": operators_sql.UNCLEAN_ROWS_SQL,
+    "upload_quality_report": operators_sql.UPLOAD_QUALITY_REPORT_SQL,
     "upsert_feedback_labels": operators_sql.UPSERT_FEEDBACK_LABELS_SQL,
     "word_frequency": operators_sql.WORD_FREQUENCY_SQL,
     "export_cleaned_csv": streaming_sql.EXPORT_CLEANED_CSV_SQL,
@@ -61,5 +65,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_feedback_sentiment": streaming_sql.STREAM_FEEDBACK_SENTIMENT_SQL,
     "stream_monthly_revenue": streaming_sql.STREAM_MONTHLY_REVENUE_SQL,
     "header_role_bindings": sources_sql.HEADER_ROLE_BINDINGS_SQL,
+    "json_records_scan": sources_sql.JSON_RECORDS_SCAN_SQL,
     "score_text_requests": sources_sql.SCORE_TEXT_REQUESTS_SQL,
+    "validate_analyze_requests": sources_sql.VALIDATE_ANALYZE_REQUESTS_SQL,
 }

@@ -33,3 +33,15 @@ def read_upload_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = "line_id BIGINT, " + ", ".join(f"{c} STRING" for c in LEDGER_VALUE_COLUMNS) + ", upload_id BIGINT"
     df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
     return df.select("line_id", "upload_id", *LEDGER_VALUE_COLUMNS)
+
+
+def round_trip_mismatches(original: DataFrame, back: DataFrame) -> DataFrame:
+    """Rows whose read-back cells differ from the written ones ('' is written as an empty field, read as null)."""
+    from pyspark.sql import functions as F
+    left = original.select("line_id", "upload_id", *[F.when(F.col(c) != "", F.col(c)).alias(c)
+                                                     for c in LEDGER_VALUE_COLUMNS])
+    cond = [left["line_id"] == back["line_id"]]
+    same = F.lit(True)
+    for c in ["upload_id", *LEDGER_VALUE_COLUMNS]:
+        same = same & left[c].eqNullSafe(back[c])
+    return left.join(back, cond, "full_outer").where(~same | left["line_id"].isNull() | back["line_id"].isNull())

@@ -45,3 +45,36 @@ SELECT feedback_id AS request_id, CAST(CASE WHEN reason IS NULL THEN 200 ELSE 40
        CASE WHEN reason IS NULL THEN CASE WHEN net < 0 THEN 'NEGATIVE' ELSE 'POSITIVE' END END AS sentiment,
        CASE WHEN reason IS NULL THEN 1.0 / (1.0 + exp(-abs(net))) END AS confidence
 FROM scored"""
+
+_ANALYZE_CTE = """
+reqs AS (SELECT request_id, upload_id, body FROM api_requests WHERE route = '/analyze'),
+parsed AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj FROM reqs),
+checked AS (
+  SELECT *,
+         CASE WHEN obj IS NULL OR json_keys(obj) = [] OR NOT list_contains(json_keys(obj), 'data') THEN 'missing_data'
+              WHEN json_type(obj, '$.data') <> 'ARRAY' OR json_array_length(obj, '$.data') = 0
+                THEN 'data_not_nonempty_array' END AS reason
+  FROM parsed),
+arrays AS (SELECT request_id, json_extract(obj, '$.data[*]') AS arr FROM checked WHERE reason IS NULL),
+elems AS (SELECT request_id, unnest(generate_series(0, len(arr) - 1)) AS record_index, unnest(arr) AS e FROM arrays),
+objs AS (SELECT * FROM elems WHERE json_type(e) = 'OBJECT'),
+keys AS (SELECT DISTINCT request_id, unnest(json_keys(e)) AS key FROM objs)"""
+
+VALIDATE_ANALYZE_REQUESTS_SQL = f"""
+WITH {_ANALYZE_CTE},
+nk AS (SELECT request_id, count(*) AS n FROM keys GROUP BY 1)
+SELECT request_id, upload_id, CAST(CASE WHEN reason IS NULL THEN 200 ELSE 400 END AS INTEGER) AS status, reason,
+       CASE WHEN reason IS NULL THEN CAST(json_array_length(obj, '$.data') AS BIGINT) END AS n_records,
+       CASE WHEN reason IS NULL THEN CAST(coalesce(nk.n, 0) AS BIGINT) END AS n_columns
+FROM checked LEFT JOIN nk USING (request_id)"""
+
+JSON_RECORDS_SCAN_SQL = f"""
+WITH {_ANALYZE_CTE},
+cells AS (
+  SELECT o.request_id, CAST(o.record_index AS INTEGER) AS record_index, k.key,
+         CAST(o.e AS MAP(VARCHAR, JSON))[k.key] AS v
+  FROM objs o JOIN keys k USING (request_id))
+SELECT request_id, record_index, key,
+       CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN NULL WHEN json_type(v) = 'VARCHAR' THEN v ->> '$'
+            ELSE CAST(v AS VARCHAR) END AS value
+FROM cells"""
