@@ -64,6 +64,9 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_ledger_rows": streaming_sql.INGEST_LEDGER_ROWS_SQL,
     "stream_feedback_sentiment": streaming_sql.STREAM_FEEDBACK_SENTIMENT_SQL,
     "stream_monthly_revenue": streaming_sql.STREAM_MONTHLY_REVENUE_SQL,
+    "csv_scan_raw": sources_sql.CSV_SCAN_RAW_SQL,
+    "csv_scan": sources_sql.CSV_SCAN_SQL,
+    "detect_column_roles": sources_sql.DETECT_COLUMN_ROLES_SQL,
     "header_role_bindings": sources_sql.HEADER_ROLE_BINDINGS_SQL,
     "json_records_scan": sources_sql.JSON_RECORDS_SCAN_SQL,
     "score_text_requests": sources_sql.SCORE_TEXT_REQUESTS_SQL,

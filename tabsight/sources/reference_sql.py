@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from tabsight.functions.cells_sql import norm, sentiment_cte, trim
-from tabsight.sources.csv_records import ROLE_KEYWORDS
+from tabsight.functions.cells import DECIMAL_LITERAL, INTEGER_LITERAL
+from tabsight.functions.cells_sql import blank, norm, sentiment_cte, trim
+from tabsight.sources.csv_records import NUMERIC_ROLES, ROLE_KEYWORDS
 
 # The field pattern of csv_records without possessive quantifiers (RE2 has none).
 _FIELD = '("[^"]*(?:""[^"]*)*"|[^,]*),'
@@ -78,3 +79,65 @@ SELECT request_id, record_index, key,
        CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN NULL WHEN json_type(v) = 'VARCHAR' THEN v ->> '$'
             ELSE CAST(v AS VARCHAR) END AS value
 FROM cells"""
+
+
+def _fields(body: str) -> str:
+    raw = f"regexp_extract_all({body} || ',', '{_FIELD}', 1)"
+    return (f"list_transform({raw}, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+            f"THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)")
+
+
+_RAW_CELLS_CTE = f"""
+recs AS (SELECT DISTINCT upload_id, line_no, body FROM csv_lines),
+kept AS (SELECT upload_id, line_no, {_fields('body')} AS f FROM recs WHERE NOT ({blank('body')})),
+hdr AS (SELECT upload_id, arg_min(f, line_no) AS header, min(line_no) AS hline FROM kept GROUP BY 1),
+data AS (SELECT k.upload_id, k.line_no, k.f, h.header FROM kept k JOIN hdr h USING (upload_id) WHERE k.line_no > h.hline),
+cells AS (
+  SELECT upload_id, line_no, CAST(unnest(generate_series(1, len(header))) AS INTEGER) AS column_index,
+         unnest(header) AS name, f FROM data),
+raw_cells AS (
+  SELECT upload_id, line_no, column_index, {trim('name')} AS column_name,
+         nullif({trim('f[column_index]')}, '') AS value FROM cells)"""
+
+CSV_SCAN_RAW_SQL = f"""
+WITH {_RAW_CELLS_CTE}
+SELECT upload_id, line_no, column_index, column_name, value FROM raw_cells"""
+
+DETECT_COLUMN_ROLES_SQL = f"""
+WITH {_RAW_CELLS_CTE},
+cols AS (
+  SELECT upload_id, column_index, column_name,
+         bool_and(value IS NULL OR regexp_full_match(value, '{DECIMAL_LITERAL}')) AS plain
+  FROM raw_cells GROUP BY 1, 2, 3),
+roles(role, pos, keywords) AS (VALUES {_roles}),
+cand AS (
+  SELECT c.*, r.role FROM cols c, roles r
+  WHERE len(list_filter(r.keywords, lambda k: contains(regexp_replace(lower({trim('c.column_name')}), '[^a-z0-9]+', '_', 'g'), k))) > 0
+    AND (c.plain OR r.role NOT IN ({', '.join(repr(r) for r in sorted(NUMERIC_ROLES))})))
+SELECT upload_id, role, min(column_index) AS column_index, arg_min(column_name, column_index) AS column_name
+FROM cand GROUP BY 1, 2"""
+
+CSV_SCAN_SQL = f"""
+WITH recs AS (SELECT DISTINCT upload_id, line_no, regexp_replace(body, '\\r$', '') AS body FROM csv_lines),
+ups AS (SELECT DISTINCT upload_id FROM recs),
+kept AS (SELECT upload_id, line_no, {_fields('body')} AS f FROM recs WHERE NOT ({blank('body')})),
+hdr AS (SELECT upload_id, arg_min(f, line_no) AS header, min(line_no) AS hline FROM kept GROUP BY 1),
+data AS (SELECT k.upload_id, k.line_no, k.f, len(h.header) AS n_columns
+         FROM kept k JOIN hdr h USING (upload_id) WHERE k.line_no > h.hline),
+per AS (SELECT upload_id, count(*) AS n_rows, bool_or(len(f) > n_columns) AS over FROM data GROUP BY 1),
+cells AS (SELECT upload_id, n_columns, unnest(generate_series(1, len(f))) AS pos, unnest(f) AS field FROM data),
+ct AS (
+  SELECT upload_id, pos,
+         CASE WHEN bool_and(regexp_full_match(field, '{INTEGER_LITERAL}')) THEN 'BIGINT'
+              WHEN bool_and(regexp_full_match(field, '{DECIMAL_LITERAL}')) THEN 'DOUBLE' ELSE 'STRING' END AS t
+  FROM cells WHERE pos <= n_columns AND field <> '' GROUP BY 1, 2),
+slots AS (SELECT upload_id, unnest(generate_series(1, len(header))) AS pos FROM hdr),
+types AS (SELECT s.upload_id, list(coalesce(ct.t, 'STRING') ORDER BY s.pos) AS column_types
+          FROM slots s LEFT JOIN ct USING (upload_id, pos) GROUP BY 1),
+j AS (SELECT u.upload_id, h.header, CAST(len(h.header) AS INTEGER) AS n_columns, p.n_rows, coalesce(p.over, false) AS over,
+             t.column_types
+      FROM ups u LEFT JOIN hdr h USING (upload_id) LEFT JOIN per p USING (upload_id) LEFT JOIN types t USING (upload_id))
+SELECT upload_id, CASE WHEN header IS NULL OR over THEN 'error' ELSE 'ok' END AS status, n_columns,
+       CASE WHEN header IS NULL OR over THEN NULL ELSE coalesce(n_rows, 0) END AS n_rows,
+       CASE WHEN header IS NULL OR over THEN NULL ELSE column_types END AS column_types
+FROM j"""
