@@ -385,3 +385,8 @@ def _written(df, spark, purpose):
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def analyze_json_requests(spark, base):
+    return reports.analyze_json_requests(read_table(spark, base, "api_requests"), read_table(spark, base, "uploads"),
+                                         _lexicon(spark, base))
