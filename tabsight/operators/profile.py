@@ -327,8 +327,28 @@ def explorer_profile(lines: DataFrame) -> DataFrame:
     primary = F.coalesce(first_name(lambda x: x["has"] & x["numeric"] & x["metriclike"]),
                          F.try_element_at(numerics, F.lit(1))["name"])
     secondary = F.try_element_at(F.filter(numerics, lambda x: x["name"] != primary), F.lit(1))["name"]
-    return prof.select("upload_id", "n_rows", date_col.alias("date_column"), dim.alias("dimension"),
-                       primary.alias("primary_metric"), secondary.alias("secondary_metric"))
+    choice = prof.select("upload_id", "n_rows", date_col.alias("date_column"), dim.alias("dimension"),
+                         primary.alias("primary_metric"), secondary.alias("secondary_metric"))
+    # Chart for the default view: a line over the date column, a pie for 1-6 distinct
+    # values of the dimension, else bars; currency when the metric names money.
+    picked = lines.join(choice.select("upload_id", "dimension"), "upload_id")
+    value = F.lit(None).cast("string")
+    for c in reversed(LEDGER_VALUE_COLUMNS):
+        value = F.when(F.col("dimension") == c, trimmed_label(c)).otherwise(value)
+    n_values = (picked.select("upload_id", value.alias("_v")).where(F.col("_v").isNotNull()).distinct()
+                .groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_dimension_values")))
+    money_words = ("revenue", "sales", "profit", "cost", "amount", "price")
+    is_money = F.lit(False)
+    for w in money_words:
+        is_money = is_money | F.coalesce(F.col("primary_metric").contains(w), F.lit(False))
+    out = choice.join(n_values, "upload_id", "left").fillna(0, ["n_dimension_values"])
+    return out.select(
+        "upload_id", "n_rows", "date_column", "dimension", "primary_metric", "secondary_metric",
+        F.col("n_dimension_values").cast("long"),
+        F.when(F.col("dimension").isNotNull() & (F.col("dimension") == F.col("date_column")), "line")
+         .when((F.col("n_dimension_values") >= 1) & (F.col("n_dimension_values") <= 6), "pie")
+         .otherwise("bar").alias("chart_type"),
+        F.when(is_money, "currency").otherwise("number").alias("value_type"))
 
 
 def trimmed_label(c: str) -> Column:

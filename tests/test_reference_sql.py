@@ -11,7 +11,7 @@ import pytest
 from tabsight import jobs
 from tabsight.reference_sql import REFERENCE_SQL
 
-FOLDERS = ["odd", "sf0.001"]
+FOLDERS = [f for f in os.environ.get("REFERENCE_SQL_FOLDERS", "odd,sf0.001").split(",") if f]
 
 
 def _norm(v):

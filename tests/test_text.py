@@ -144,3 +144,23 @@ def test_approx_word_frequency_within_bound(spark):
     n_tokens = sum(exact.values())
     assert all(0 <= exact[w] - c <= 0.001 * n_tokens for w, c in approx.items())
     assert "common" in approx
+
+
+
+def test_model_hook_scores_in_batches(spark):
+    from tabsight.operators.model_hook import with_model_sentiment
+
+    def stub_model():
+        # A made-up stand-in for a trained sentiment model.
+        import numpy as np
+
+        def predict(texts):
+            labels = np.array(["positive" if "good" in t.lower() else ("" if "?" in t else "negative") for t in texts])
+            return {"label": labels, "score": np.full(len(texts), 0.9)}
+        return predict
+
+    fb = feedback(spark, ["Good stuff", "meh", "  ", None, "why?"])
+    got = {r.feedback_id: (r.sentiment, r.confidence)
+           for r in with_model_sentiment(fb, stub_model, max_chars=5).collect()}
+    assert got == {0: ("POSITIVE", 0.9), 1: ("NEGATIVE", 0.9), 2: ("NEUTRAL", None), 3: ("NEUTRAL", None),
+                   4: ("NEUTRAL", None)}
