@@ -266,14 +266,28 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
         F.when(~is_num, F.col("freq")).cast("long").alias("freq"))
 
 
+SMALL_GROUP_VALUES = 1_000_000   # groups up to this size are summarised in one task's memory
+
+
 def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, tiebreak_col: str,
-                    quantiles: dict[str, float]) -> DataFrame:
+                    quantiles: dict[str, float], small_group_values: int = SMALL_GROUP_VALUES) -> DataFrame:
     """Exact quantiles per group, linear interpolation at position q * (n - 1).
 
-    Uses a global range sort, so a hot group is spread over many tasks, and
-    fetches only the two order statistics around each position.
+    Groups of at most ``small_group_values`` values use Spark's exact
+    ``percentile`` aggregate, whose buffer is bounded by that size. Larger
+    groups are ranked by a global range sort, so a hot group is spread over
+    many tasks, and only the two order statistics around each position are
+    fetched.
     """
-    positioned, bounds = global_positions(values.select(*group_cols, value_col, tiebreak_col),
+    values = values.select(*group_cols, value_col, tiebreak_col).checkpoint()
+    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    sized = values.join(sizes, group_cols)
+    small = sized.where(F.col("_n") <= small_group_values).groupBy(*group_cols).agg(
+        *[F.percentile(F.col(value_col), F.lit(q)).alias(name) for name, q in quantiles.items()])
+    if sizes.where(F.col("_n") > small_group_values).limit(1).count() == 0:
+        return small
+    large = sized.where(F.col("_n") > small_group_values).drop("_n")
+    positioned, bounds = global_positions(large.select(*group_cols, value_col, tiebreak_col),
                                           group_cols, [value_col, tiebreak_col])
     ranks = {}
     for name, q in quantiles.items():
@@ -288,7 +302,7 @@ def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, ti
         frac = pos - F.floor(pos)
         lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
         out.append((lo + (hi - lo) * frac).alias(name))
-    return picked.select(*out)
+    return small.unionByName(picked.select(*out))
 
 
 def explorer_profile(lines: DataFrame) -> DataFrame:

@@ -181,3 +181,15 @@ def test_explorer_ops(spark):
     assert top[:3] == [(1, 1), (2, 2), (8, 3)] and top[-1][0] == 6
     keys = {r.key: r.primary for r in explore.monthly_series(df).collect()}
     assert keys["2024-01"] == 3600.0 and keys["Unknown"] == 300.0 and keys["soon"] == 400.0
+
+
+def test_large_group_quantiles_match_small_path(spark):
+    from tabsight.operators.profile import exact_quantiles
+    vals = [(g, float((i * 37) % 101), i) for g in (1, 2) for i in range(57 + g)]
+    df = spark.createDataFrame(vals, "g BIGINT, v DOUBLE, k BIGINT")
+    qs = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
+    small = {r.g: r for r in exact_quantiles(df, ["g"], "v", "k", qs).collect()}
+    large = {r.g: r for r in exact_quantiles(df, ["g"], "v", "k", qs, small_group_values=10).collect()}
+    for g in (1, 2):
+        for name in qs:
+            assert small[g][name] == pytest.approx(large[g][name])
