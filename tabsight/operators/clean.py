@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.functions.cells import (is_blank, normalize_ws, parse_date, parse_number, trim_ws)
-from tabsight.operators.profile import (column_profile, exact_quantiles, row_is_valid, unpivot_profile,
+from tabsight.functions.cells import normalize_ws, parse_date, parse_number, trim_ws
+from tabsight.operators.profile import (column_profile, exact_quantiles, row_is_valid,
                                         with_upload_types)
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS, LEDGER_NUMERIC_CANDIDATES, LEDGER_VALUE_COLUMNS
 

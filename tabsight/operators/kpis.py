@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsight.functions.cells import month_label, month_ordinal, number_or_zero, parse_date, trim_ws
+from tabsight.functions.cells import month_ordinal, number_or_zero, parse_date, trim_ws
 from tabsight.operators.periods import period_mode_aggs, period_mode_expr, with_periods
 
 # Fallbacks of the growth model.
