@@ -64,12 +64,26 @@ def prepare_ledger(lines: DataFrame) -> DataFrame:
     return with_periods(j).drop("_has_profit", "_has_loss")
 
 
+SUMMED = ["revenue", "expenses", "profit", "loss", "sales", "orders"]
+
+
+def all_period_sums(prepared: DataFrame) -> DataFrame:
+    """Per (upload, period) including the null period: sums of every metric and the row count.
+
+    One pass over the rows serves both the per-period series (non-null
+    periods) and the all-time totals (the sum over all of an upload's groups).
+    """
+    return (prepared.groupBy("upload_id", "period", "period_ord")
+            .agg(*[F.sum(m).alias(m) for m in SUMMED], F.count(F.lit(1)).alias("n_rows")))
+
+
+def totals_from(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("upload_id").agg(*[F.sum(m).alias(m) for m in SUMMED], F.sum("n_rows").alias("n_rows"))
+
+
 def period_sums(prepared: DataFrame) -> DataFrame:
     """Per (upload, non-null period): sums of every metric and the row count."""
-    return (prepared.where(F.col("period").isNotNull())
-            .groupBy("upload_id", "period", "period_ord")
-            .agg(*[F.sum(m).alias(m) for m in ["revenue", "expenses", "profit", "loss", "sales", "orders"]],
-                 F.count(F.lit(1)).alias("n_rows")))
+    return all_period_sums(prepared).where(F.col("period").isNotNull())
 
 
 def profit_loss_by_period(lines: DataFrame) -> DataFrame:
@@ -122,10 +136,9 @@ def period_change(lines: DataFrame) -> DataFrame:
 
 def executive_kpis(lines: DataFrame) -> DataFrame:
     """Four headline figures per upload with the latest period's change."""
-    prepared = prepare_ledger(lines)
-    totals = prepared.groupBy("upload_id").agg(*[F.sum(m).alias(m) for m in METRICS],
-                                               F.count(F.lit(1)).alias("n_rows"))
-    sums = period_sums(prepared).withColumnRenamed("orders", "orders_sum")
+    every = all_period_sums(prepare_ledger(lines))
+    totals = totals_from(every)
+    sums = every.where(F.col("period").isNotNull()).withColumnRenamed("orders", "orders_sum")
     last = latest_two(sums, ["upload_id"], "period_ord", ["revenue", "profit", "loss", "orders_sum", "n_rows"])
     j = totals.join(last, "upload_id", "left")
     use_rows = F.col("orders") == 0
@@ -205,9 +218,9 @@ def distribution(lines: DataFrame) -> DataFrame:
 
 def period_trend(lines: DataFrame) -> DataFrame:
     """Revenue per period, or rows per period when the upload's revenue sums to 0."""
-    prepared = prepare_ledger(lines)
-    totals = prepared.groupBy("upload_id").agg(F.sum("revenue").alias("_total"))
-    sums = period_sums(prepared).join(totals, "upload_id")
+    every = all_period_sums(prepare_ledger(lines))
+    totals = totals_from(every).select("upload_id", F.col("revenue").alias("_total"))
+    sums = every.where(F.col("period").isNotNull()).join(totals, "upload_id")
     use_rev = F.col("_total") != 0
     return sums.select("upload_id", "period", "period_ord",
                        F.when(use_rev, "revenue").otherwise("rows").alias("measure"),
@@ -263,9 +276,10 @@ def all_uploads_kpis(lines: DataFrame) -> DataFrame:
     df = with_metrics(lines.select("upload_id", "order_date", "revenue", "cost", "profit", "loss", "units"))
     day = parse_date("order_date")
     df = df.withColumn("_m", month_ordinal(day))
-    totals = df.agg(*[F.sum(m).alias(m) for m in METRICS]).withColumn("_all", F.lit(0))
-    monthly = (df.where(F.col("_m").isNotNull()).groupBy("_m").agg(*[F.sum(m).alias(m) for m in METRICS])
-                 .withColumn("_all", F.lit(0)))
+    # One pass: sums per month, the unparsed rows forming a null month; totals add the months up.
+    every = df.groupBy("_m").agg(*[F.sum(m).alias(m) for m in METRICS]).withColumn("_all", F.lit(0))
+    totals = every.groupBy("_all").agg(*[F.sum(m).alias(m) for m in METRICS])
+    monthly = every.where(F.col("_m").isNotNull())
     last = latest_two(monthly, ["_all"], "_m", METRICS)
     j = totals.join(last, "_all", "left")
     structs = []
