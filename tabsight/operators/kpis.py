@@ -136,7 +136,8 @@ def period_change(lines: DataFrame) -> DataFrame:
 
 def executive_kpis(lines: DataFrame) -> DataFrame:
     """Four headline figures per upload with the latest period's change."""
-    every = all_period_sums(prepare_ledger(lines))
+    # The small per-period table feeds both the totals and the latest change: store it once.
+    every = all_period_sums(prepare_ledger(lines)).checkpoint()
     totals = totals_from(every)
     sums = every.where(F.col("period").isNotNull()).withColumnRenamed("orders", "orders_sum")
     last = latest_two(sums, ["upload_id"], "period_ord", ["revenue", "profit", "loss", "orders_sum", "n_rows"])
@@ -218,7 +219,7 @@ def distribution(lines: DataFrame) -> DataFrame:
 
 def period_trend(lines: DataFrame) -> DataFrame:
     """Revenue per period, or rows per period when the upload's revenue sums to 0."""
-    every = all_period_sums(prepare_ledger(lines))
+    every = all_period_sums(prepare_ledger(lines)).checkpoint()
     totals = totals_from(every).select("upload_id", F.col("revenue").alias("_total"))
     sums = every.where(F.col("period").isNotNull()).join(totals, "upload_id")
     use_rev = F.col("_total") != 0
@@ -247,7 +248,7 @@ def growth_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def growth_rate(lines: DataFrame) -> DataFrame:
-    sums = period_sums(prepare_ledger(lines))
+    sums = period_sums(prepare_ledger(lines)).checkpoint()
     uploads = lines.select("upload_id").distinct()
     g = growth_from_sums(sums)
     # Uploads whose rows all lack a period still get a (fallback) growth row.
