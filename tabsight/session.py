@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC dates, ANSI casts, adaptive execution with
 # skew-join splitting, and no web UI.
@@ -46,11 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        # Only sessions without a configured shared folder (local runs) get a fresh folder of their own.
+        configured = tempfile.mkdtemp(prefix="tabsight-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the checkpoint folder, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsight.session import checkpoint_root
+
 # The nine value cells of a ledger row, in upload column order.
 LEDGER_VALUE_COLUMNS = ["order_date", "region", "category", "product",
                         "revenue", "cost", "profit", "loss", "units"]
@@ -35,6 +37,8 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The table with its declared schema; also makes sure the session has a checkpoint folder."""
+    checkpoint_root(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
@@ -42,8 +46,8 @@ def ledger_lines(spark: SparkSession, base: str) -> DataFrame:
     """Ledger rows with redelivered copies collapsed: one row per line_id.
 
     Copies sharing a line_id are identical, so any survivor will do; the
-    dedupe is a hash shuffle on the (near-unique) line_id with map-side
-    partial de-duplication, so no key is hot.
+    dedupe shuffles on the (near-unique) line_id with map-side partial
+    de-duplication, so no key is hot.
     """
     return read_table(spark, base, "ledger_rows").dropDuplicates(["line_id"])
 
