@@ -47,30 +47,30 @@ def _first_lines(lines: DataFrame, min_edit_chars: int) -> DataFrame:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Hashed keys of every line and of all it can become by deleting one character.
+    """Hashed keys of lines as they are and with one character deleted, wherever two lines can have one in common.
 
-    A line is cut into stretches of about the square root of its length. A
-    variant is hashed as (what lies outside the stretch, what is left of it),
-    which takes time L * sqrt(L) for all variants of a line, however long.
+    A line is cut into stretches of about the square root of its length. Lines
+    one edit apart are equal outside the stretch that holds the edit, so first
+    only that outside is hashed, and characters are deleted just in stretches
+    whose outside two lines share. All keys of a line take time L * sqrt(L).
     """
     def stretches(length, kept_whole):
         # For a line kept whole, stretches lie as in its partner, which has one character more.
-        width = F.ceil(F.sqrt(length)).cast("int")
-        cut = lines.withColumn("n", length.cast("int")).withColumn("w", width)
+        cut = lines.withColumn("n", length.cast("int")).withColumn("w", F.ceil(F.sqrt(length)).cast("int"))
         cut = cut.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.col("w"))))
         inside = F.col("w") - (1 if kept_whole else 0)
-        return cut.select("h1", "h2", "n", "at",
-                          F.xxhash64(F.col("n"), F.col("at"), F.substr("line", F.lit(1), F.col("at")),
-                                     F.lit("|"), F.substr("line", F.col("at") + inside + 1)).alias("outside"),
-                          F.substr("line", F.col("at") + 1, inside).alias("inside"))
+        return cut.select("h1", "h2", F.xxhash64(F.col("n"), F.col("at"), F.substr("line", F.lit(1), F.col("at")),
+                                                 F.lit("|"), F.substr("line", F.col("at") + inside + 1)).alias("outside"),
+                          F.substr("line", F.col("at") + 1, inside).alias("inside"), F.lit(kept_whole).alias("whole"))
 
     length = F.char_length("line")
-    whole = stretches(length + 1, True).select("h1", "h2", F.xxhash64("outside", "inside").alias("key"))
-    less = (stretches(length, False)
-            .withColumn("i", F.explode(F.sequence(F.lit(1), F.char_length("inside"))))
-            .select("h1", "h2", F.xxhash64("outside", F.concat(F.substr("inside", F.lit(1), F.col("i") - 1),
-                                                                F.substr("inside", F.col("i") + 1))).alias("key")))
-    return whole.union(less)
+    cut = stretches(length + 1, True).union(stretches(length, False))
+    shared = cut.groupBy("outside").agg(F.count("*").alias("n")).where("n > 1").select("outside")
+    near = cut.join(shared, "outside").withColumn(
+        "i", F.explode(F.when(F.col("whole"), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.char_length("inside")))))
+    left = F.when(F.col("whole"), F.col("inside")).otherwise(
+        F.concat(F.substr("inside", F.lit(1), F.col("i") - 1), F.substr("inside", F.col("i") + 1)))
+    return near.select("h1", "h2", F.xxhash64("outside", left).alias("key"))
 
 
 def _edited_copies(docs: DataFrame, firsts: DataFrame, id_column: str, text_column: str) -> DataFrame:
