@@ -22,10 +22,10 @@ TOPIC_WORDS = {
 def topic_of(text: Column, topics: Mapping[str, Iterable[str]] = TOPIC_WORDS) -> Column:
     """The topic with most of its words in the text, the first by order among equals; without any, or for null, ``other``."""
     words = F.split(F.lower(text), r"[^\p{L}]+")
-    hits = [F.struct(F.size(F.array_intersect(words, F.array(*map(F.lit, listed)))).alias("n"), F.lit(-i).alias("i"),
-                     F.lit(name).alias("topic")) for i, (name, listed) in enumerate(topics.items())]
-    best = F.array_max(F.array(*hits))
-    return F.when(best["n"] > 0, best["topic"]).otherwise(OTHER)
+    hits = [F.struct(F.coalesce(F.array_size(F.array_intersect(words, F.array(*map(F.lit, listed)))), F.lit(0)).alias("n"),
+                     F.lit(-i).alias("i"), F.lit(name).alias("topic")) for i, (name, listed) in enumerate(topics.items())]
+    # Where no topic has a word, the last entry is the largest.
+    return F.array_max(F.array(*hits, F.struct(F.lit(0).alias("n"), F.lit(1).alias("i"), F.lit(OTHER).alias("topic"))))["topic"]
 
 
 def rake(weights: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-6, rounds: int = 1000) -> list[np.ndarray]:
@@ -53,7 +53,22 @@ def rake(weights: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-6
     return factors
 
 
-def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], tokens: Column | None = None,
+def draw_chances(weights: np.ndarray, factors: np.ndarray, share: float) -> np.ndarray:
+    """Chances in proportion to the factors, 1 at most, that draw ``share`` of the weight on average.
+
+    Where chances reach 1, all there is gets drawn and the rest makes up for it.
+    """
+    wanted, full = share * weights.sum(), np.zeros(weights.shape, bool)
+    while True:
+        open_weight = (weights * factors)[~full].sum()
+        scale = max(0.0, wanted - weights[full].sum()) / open_weight if open_weight else 0.0
+        more = ~full & (factors * scale > 1)
+        if not more.any():
+            return np.where(full, 1.0, factors * scale)
+        full |= more
+
+
+def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: float = 0.5, tokens: Column | None = None,
         seed: int = 42, text_column: str = "text") -> DataFrame:
     """``docs`` with the probability that calibrated sampling gives each one, and whether it is drawn.
 
@@ -62,8 +77,10 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], tokens: Col
     shares leave of 1. One aggregation adds up the tokens of each combination of
     listed labels, the only thing that reaches the driver: its size depends on
     ``targets``, not on the input. Raking then finds one factor for each label. A
-    document's probability is the product of its factors, scaled so that the
-    largest is 1: nothing is repeated, and as much is drawn as the shares allow.
+    document's probability is the product of its factors, scaled so that
+    ``share`` of all tokens is drawn on average. Nothing is repeated: labels with
+    too little text for their share are taken whole, and the others, among
+    which the shares hold, make up for them.
 
     ``tokens`` is a document's weight, a quarter of its UTF-8 bytes by default.
     The draw depends on ``seed`` and the row's values alone, so a repeated task
@@ -88,9 +105,10 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], tokens: Col
     product = np.ones_like(table)
     for axis, factor in enumerate(factors):
         product *= factor.reshape([-1 if a == axis else 1 for a in range(table.ndim)])
-    top = product[table > 0].max(initial=0.0) or 1.0
-    probability = F.lit(1.0 / float(top))
-    for column, factor in zip(at, factors):
-        probability = probability * F.element_at(F.array(*(F.lit(float(f)) for f in factor)), at[column] + 1)
+    chances = draw_chances(table, product, share)
+    place = F.lit(0)
+    for (column, listed), i in zip(labels.items(), at.values()):
+        place = place * len(listed) + i
+    probability = F.element_at(F.lit(chances.ravel().tolist()), place + 1)
     drawn = F.pmod(F.xxhash64(F.lit(seed), *docs.columns), F.lit(2 ** 52)) / float(2 ** 52)
-    return marked.withColumn("probability", F.least(probability, F.lit(1.0))).withColumn("drawn", drawn < F.col("probability"))
+    return marked.withColumn("probability", probability).withColumn("drawn", drawn < F.col("probability"))
