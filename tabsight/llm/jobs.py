@@ -93,7 +93,7 @@ def digest_chats(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     ranks = turns.sparkSession.sparkContext.broadcast(prefix_bpe.read_ranks(tokenizer_file(BYTE_RANKS, tokenizers)))
 
     def count_tokens():
-        encoder = prefix_bpe.TextEncoder(ranks.value)
+        encoder = prefix_bpe.worker_encoder(frozenset(ranks.value.items()))
         return lambda text: len(encoder.encode(text))
 
     path = scratch_path(turns.sparkSession, "chat-windows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ _BITS = 21  # of a code point; three fit a 64-bit key
 _SPACE = 32
 
 
+@lru_cache
 def letter_table() -> np.ndarray:
     """For each code point, whether it is a letter or a mark that belongs to one."""
     return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)

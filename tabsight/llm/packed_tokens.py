@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Ids in a block, give or take the last document: a block is what a reader loads at once.
 BLOCK_IDS = 2 ** 18
-# Words whose ids a task keeps at most before it starts anew.
+# Words whose ids a Python worker keeps at most before it starts anew.
 CACHED_WORDS = 1_000_000
 
 
@@ -62,6 +63,12 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """An encoder that later tasks of the same Python worker find with all it has looked up."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_packed(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
                  id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode all texts and write their ids, each text followed by ``end_id``, in ascending id order.
@@ -77,7 +84,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
     that share an id follow each other in the order of their texts.
     """
     def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_json)
+        encode = worker_encoder(tokenizer_json)
         bits = max(1, (encode.tokenizer.get_vocab_size() - 1).bit_length())
         part, start = TaskContext.get().partitionId(), 0
         ids, texts, offsets = [], [], [0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from bisect import bisect_left
+from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from tabsight.llm.shared import map_texts
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces of text whose ids a task keeps at most before it starts anew.
-CACHED_PIECES = 400_000
+# Pieces of text whose ids a Python worker keeps at most before it starts anew.
+CACHED_PIECES = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -108,6 +109,12 @@ class TextEncoder:
         return self.bytes.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(ranks: frozenset[tuple[bytes, int]]) -> TextEncoder:
+    """An encoder that later tasks of the same Python worker find with all it has looked up."""
+    return TextEncoder(dict(ranks))
+
+
 class EditableText:
     """A text with its ids, re-encoded only near each edit; appending is an edit at the end.
 
@@ -155,7 +162,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # fixed by the vocabulary, whatever the input
 
     def build():
-        encoder = TextEncoder(shared.value)
+        encoder = worker_encoder(frozenset(shared.value.items()))
 
         def encode(text: str) -> tuple:
             ids = encoder.encode(text)
@@ -174,7 +181,7 @@ def round_trips(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def build():
-        encoder = TextEncoder(shared.value)
+        encoder = worker_encoder(frozenset(shared.value.items()))
 
         def digest(text: str) -> tuple:
             ids = encoder.encode(text)
