@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.functions.cells import normalize_ws, parse_date, parse_number, trim_ws
-from tabsight.operators.profile import (column_profile, exact_quantiles, row_is_valid,
+from tabsight.operators.profile import (column_profile, exact_quantiles, infer_column_types, row_is_valid,
                                         with_upload_types)
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS, LEDGER_NUMERIC_CANDIDATES, LEDGER_VALUE_COLUMNS
 
@@ -90,9 +90,17 @@ def _gap_counts(cells: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("present"), 1).otherwise(0)).cast("long").alias("n_filled"))
 
 
+def _for_all_columns(lines: DataFrame, fills: DataFrame, numeric: bool) -> DataFrame:
+    """Fills with a row for every column of every upload, those of uploads without a valid row included."""
+    columns = infer_column_types(lines).where((F.col("type") == "numeric") == F.lit(numeric)).select("upload_id", "column_name", "type")
+    empty = F.lit(0.0) if numeric else F.when(F.col("type") == "categorical", F.lit(UNSPECIFIED))
+    return columns.join(fills, ["upload_id", "column_name"], "left").select(
+        "upload_id", "column_name", F.coalesce("fill_value", empty).alias("fill_value"), F.coalesce("n_filled", F.lit(0)).cast("long").alias("n_filled"))
+
+
 def impute_median(lines: DataFrame) -> DataFrame:
     """Exact median fill value and gap count per (upload, numeric column), over valid rows."""
-    return median_fills(valid_rows(lines))
+    return _for_all_columns(lines, median_fills(valid_rows(lines)), True)
 
 
 def median_fills(valid: DataFrame) -> DataFrame:
@@ -111,7 +119,7 @@ def approx_median_impute(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     out = cells.groupBy("upload_id", "column_name").agg(
         F.percentile_approx(F.col("num"), F.lit(0.5), F.lit(accuracy)).alias("m"),
         F.sum(F.when(~F.col("present"), 1).otherwise(0)).cast("long").alias("n_filled"))
-    return out.select("upload_id", "column_name", F.coalesce("m", F.lit(0.0)).alias("fill_value"), "n_filled")
+    return _for_all_columns(lines, out.select("upload_id", "column_name", F.col("m").alias("fill_value"), "n_filled"), True)
 
 
 def _mode_value(raw: Column, typ: Column, day: Column, present: Column) -> Column:
@@ -121,7 +129,7 @@ def _mode_value(raw: Column, typ: Column, day: Column, present: Column) -> Colum
 
 def impute_mode(lines: DataFrame) -> DataFrame:
     """Most frequent value (smallest on ties) and gap count per (upload, categorical or date column)."""
-    return mode_fills(valid_rows(lines))
+    return _for_all_columns(lines, mode_fills(valid_rows(lines)), False)
 
 
 def mode_fills(valid: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Text analytics over feedback: cleaning, word counts, lexicon sentiment and its summaries.
 
-The lexicon scorer is a word list, so it is read once (a bounded vocabulary)
-and inlined into the plan as two hashed ``IN`` sets applied to each text's
-token array: no Python, no shuffle, no per-token join. A lexicon too large
-to inline is joined instead.
+The lexicon scorer is a fixed word list, so it is read once and inlined into
+the plan as two hashed ``IN`` sets applied to each text's token array: no
+Python, no shuffle, no per-token join, in batches and streams alike.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from tabsight.functions.cells import is_blank, normalize_ws, trim_ws
 
 POSITIVE, NEGATIVE, NEUTRAL = "POSITIVE", "NEGATIVE", "NEUTRAL"
-LEXICON_INLINE_LIMIT = 20000   # terms; larger word lists are joined, not inlined
 LETTER_RUN = r"\p{L}+"
 
 
@@ -41,18 +39,13 @@ def in_set(x: Column, terms: list[str]) -> Column:
     return x.isin(*terms)
 
 
-def lexicon_terms(lexicon: DataFrame) -> tuple[list[str], list[str]] | None:
-    """Positive and negative terms, or None when the list is too long to inline."""
-    rows = lexicon.limit(LEXICON_INLINE_LIMIT + 1).collect()
-    if len(rows) > LEXICON_INLINE_LIMIT:
-        return None
-    pos = sorted(r.term for r in rows if r.polarity > 0)
-    neg = sorted(r.term for r in rows if r.polarity < 0)
-    return pos, neg
+def lexicon_terms(lexicon: DataFrame) -> tuple[list[str], list[str]]:
+    """Positive and negative terms. The lexicon is a fixed word list that doesn't grow with the texts."""
+    rows = sorted(lexicon.select("term", "polarity").collect())
+    return [r.term for r in rows if r.polarity > 0], [r.term for r in rows if r.polarity < 0]
 
 
-def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "content",
-                   key_col: str = "feedback_id") -> DataFrame:
+def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "content") -> DataFrame:
     """Adds ``sentiment``, ``net`` and ``confidence`` from the lexicon.
 
     net = positive-term tokens minus negative-term tokens (letter runs,
@@ -60,18 +53,11 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "content",
     confidence; otherwise NEGATIVE when net < 0, else POSITIVE, with
     confidence 1 / (1 + e^-|net|).
     """
-    terms = lexicon_terms(lexicon)
-    if terms is not None:
-        pos, neg = terms
-        toks = letter_tokens(text_col)
-        net = (F.size(F.filter(toks, lambda t: in_set(t, pos)))
-               - F.size(F.filter(toks, lambda t: in_set(t, neg)))).cast("int")
-        scored = df.withColumn("net", net)
-    else:
-        exploded = (df.select(key_col, F.explode(letter_tokens(text_col)).alias("_tok"))
-                      .join(lexicon.withColumnRenamed("term", "_tok"), "_tok")
-                      .groupBy(key_col).agg(F.sum("polarity").cast("int").alias("net")))
-        scored = df.join(exploded, key_col, "left").withColumn("net", F.coalesce("net", F.lit(0)))
+    pos, neg = lexicon_terms(lexicon)
+    toks = letter_tokens(text_col)
+    net = (F.size(F.filter(toks, lambda t: in_set(t, pos)))
+           - F.size(F.filter(toks, lambda t: in_set(t, neg)))).cast("int")
+    scored = df.withColumn("net", net)
     blank = is_blank(text_col)
     return scored.withColumns({
         "sentiment": F.when(blank, F.lit(NEUTRAL)).when(F.col("net") < 0, F.lit(NEGATIVE)).otherwise(F.lit(POSITIVE)),

@@ -47,7 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        # Only sessions without a configured shared folder (local runs) get a fresh folder of their own.
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        # A local run without a configured folder gets a fresh one of its own.
         configured = tempfile.mkdtemp(prefix="tabsight-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -1,6 +1,6 @@
 """Analysis-service request bodies: validation, record extraction and single-text scoring.
 
-Bodies are parsed with ``from_json`` into a string map, so validation is a
+Bodies are parsed as variants, which keep JSON's types, so validation is a
 projection: no Python, no per-request driver work.
 """
 
@@ -16,31 +16,46 @@ ANALYZE_ROUTE = "/analyze"
 ANALYZE_TEXT_ROUTE = "/analyze-text"
 
 
+# A number outside strings, after anything else: quoting it keeps its digits as they were sent.
+BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
 def _object(body):
-    """The body as a map of top-level keys to raw values; null unless a JSON object."""
-    return F.from_json(body, "map<string,string>")
+    """The body as a variant if all of it is one JSON object, else null."""
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(items) == 1) & F.schema_of_variant(items[0]).startswith("OBJECT"), items[0])
 
 
 def with_validation(requests: DataFrame) -> DataFrame:
-    """Adds status, reason and the record array ``_records`` (raw JSON per element) for '/analyze'."""
-    obj = _object(F.col("body"))
-    has_data = F.coalesce(F.map_contains_key(obj, F.lit("data")), F.lit(False))
-    arr = F.from_json(obj["data"], "array<string>")
-    missing = obj.isNull() | (F.size(obj) == 0) | ~has_data
-    bad_array = arr.isNull() | (F.size(arr) == 0)
-    return requests.withColumns({
+    """Adds status, reason and the record array for '/analyze': ``_records`` (raw JSON, null for other
+    elements than objects) and ``_quoted`` (the same with numbers as strings, so that they stay as written)."""
+    data = F.try_variant_get(F.col("_object"), "$.data", "variant")
+    kinds = F.transform(F.try_variant_get(F.col("_object"), "$.data", "array<variant>"), F.schema_of_variant)
+    missing = F.col("_object").isNull() | F.schema_of_variant(data).isNull()
+    bad_array = F.coalesce(~F.schema_of_variant(data).startswith("ARRAY") | (F.size(kinds) == 0), F.lit(True))
+
+    def records(body):
+        found = F.from_json(body, "struct<data:array<string>>")["data"]
+        return F.when(~missing & ~bad_array, F.transform(found, lambda r, i: F.when(kinds[i].startswith("OBJECT"), r)))
+
+    return requests.withColumn("_object", _object(F.col("body"))).withColumns({
         "status": F.when(missing | bad_array, 400).otherwise(200),
         "reason": F.when(missing, "missing_data").when(bad_array, "data_not_nonempty_array"),
-        "_records": F.when(~missing & ~bad_array, arr),
-    })
+        "_records": records(F.col("body")),
+        "_quoted": records(F.regexp_replace("body", F.lit(BARE_NUMBER), F.lit('$1"$2"'))),
+    }).drop("_object")
 
 
 def _record_maps(validated: DataFrame) -> DataFrame:
     """(request_id, record_index, map) per object element of accepted requests."""
     return (validated.where(F.col("status") == 200)
-            .select("request_id", F.posexplode("_records").alias("record_index", "raw"))
-            .select("request_id", "record_index", F.from_json("raw", "map<string,string>").alias("m"))
-            .where(F.col("m").isNotNull()))
+            .select("request_id", F.posexplode(F.arrays_zip("_records", "_quoted")).alias("record_index", "r"))
+            .where(F.col("r._records").isNotNull())
+            .select("request_id", "record_index", F.from_json("r._records", "map<string,string>").alias("raw"),
+                    F.from_json("r._quoted", "map<string,string>").alias("quoted"))
+            # Nested values stay as they are.
+            .select("request_id", "record_index", F.transform_values(
+                "quoted", lambda k, v: F.when(v.rlike(r"^[\[{]"), F.col("raw")[k]).otherwise(v)).alias("m")))
 
 
 def validate_analyze_requests(requests: DataFrame) -> DataFrame:
@@ -68,19 +83,13 @@ def json_records_scan(requests: DataFrame) -> DataFrame:
 def score_text_requests(requests: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Answer '/analyze-text': reject missing or blank text, else score the cleaned text."""
     reqs = requests.where(F.col("route") == ANALYZE_TEXT_ROUTE)
-    obj = _object(F.col("body"))
-    text = F.get_json_object(F.col("body"), "$.text")
-    has_text = F.coalesce(F.map_contains_key(obj, F.lit("text")), F.lit(False))
-    # Only a JSON string is valid text: read the value as a variant to see its type.
-    raw_text = F.from_json(F.col("body"), "struct<text:variant>")["text"]
-    is_string = F.coalesce(F.call_function("schema_of_variant", raw_text) == "STRING", F.lit(False))
-    missing = obj.isNull() | (F.size(obj) == 0) | ~has_text
+    reqs = reqs.withColumn("_text", F.try_variant_get(_object(F.col("body")), "$.text", "variant"))
+    kind = F.schema_of_variant("_text")
+    text = F.try_variant_get(F.col("_text"), "$", "string")
+    missing, is_string = kind.isNull(), F.coalesce(kind == "STRING", F.lit(False))
     cleaned = normalize_ws(text)
     invalid = ~is_string | (cleaned == "")
-    terms = lexicon_terms(lexicon)
-    if terms is None:
-        raise ValueError("lexicon too large to inline for request scoring")
-    pos, neg = terms
+    pos, neg = lexicon_terms(lexicon)
     toks = letter_tokens(F.lower(cleaned))
     net = (F.size(F.filter(toks, lambda t: in_set(t, pos))) - F.size(F.filter(toks, lambda t: in_set(t, neg))))
     ok = ~missing & ~invalid

@@ -20,8 +20,7 @@ restarted query resumes from its recorded offsets and state:
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +31,16 @@ from tabsight.session import scratch_path
 from tabsight.sources.tables import SCHEMAS, table_path
 
 UNKNOWN_REGION = "Unknown"
+# Enough new files for a micro-batch to keep a cluster busy.
+FILES_PER_TRIGGER = 1000
 
 
-def _stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, base: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A file stream over the table: a ``<name>.parquet`` file in ``base``, or files inside such a folder."""
     path = table_path(base, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)  # the table can be in any store that Spark reads
+    if hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
     return reader.parquet(path)
 
@@ -132,12 +134,18 @@ class LabelStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch; without an id it comes after all batches so far."""
         rows = batch.select(*self.COLUMNS).distinct()
         log = self._log()
+        if batch_id is None:
+            last = log.agg(F.max("batch_id")).first()[0] if log is not None else None
+            batch_id = 0 if last is None else last + 1
         if log is not None:
             earlier = log.where(F.col("batch_id") < batch_id).select(*self.COLUMNS)
             cond = [rows[c].eqNullSafe(earlier[c]) for c in self.COLUMNS]
@@ -156,5 +164,5 @@ class LabelStore:
 def upsert_feedback_labels(spark: SparkSession, base: str, store_path: str | None = None) -> DataFrame:
     """Merge the label log into the keyed label store and return the current label per feedback row."""
     store = LabelStore(spark, store_path or scratch_path(spark, "feedback_labels"))
-    store.merge(spark.read.schema(SCHEMAS["feedback_labels"]).parquet(table_path(base, "feedback_labels")), 0)
+    store.merge(spark.read.schema(SCHEMAS["feedback_labels"]).parquet(table_path(base, "feedback_labels")))
     return store.current()

@@ -129,6 +129,15 @@ def test_imputation_values(spark):
     assert mode == {"order_date": ("2024-01-05", 1), "region": ("North", 1)}
 
 
+def test_uploads_without_a_valid_row_have_fills(spark):
+    # Made up: every row has one cell that fails its column's type.
+    good = dict(revenue="5", cost="5", profit="5", loss="5", units="5")
+    df = ledger(spark, [dict(line_id=i, upload_id=1, line_no=i, region="North", **{**good, column: "n/a"}) for i, column in enumerate(good)])
+    assert {(r.column_name, r.fill_value, r.n_filled) for r in clean.impute_median(df).collect()} == {(c, 0.0, 0) for c in good}
+    assert {(r.column_name, r.fill_value, r.n_filled) for r in clean.approx_median_impute(df).collect()} == {(c, 0.0, 0) for c in good}
+    assert [tuple(r) for r in clean.impute_mode(df).collect()] == [(1, "region", "Unspecified", 0)]
+
+
 def test_exact_median_even_count(spark):
     df = ledger(spark, [dict(line_id=i, upload_id=1, line_no=i, revenue=str(v)) for i, v in enumerate([4, 1, 3, 2])])
     assert clean.impute_median(df).collect()[0].fill_value == 2.5

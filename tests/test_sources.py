@@ -143,3 +143,41 @@ def test_label_store_is_idempotent_and_order_free(spark, scratch_dir):
     one = sorted(map(tuple, s1.current().collect()))
     assert one == sorted(map(tuple, s2.current().collect()))
     assert [(r[0], r[1], r[4]) for r in one] == [(1, "NEGATIVE", 2), (2, "NEUTRAL", 2)]
+
+
+def test_quotes_inside_a_csv_field(spark):
+    # Made-up records: a quoted field after a space, a lone quote, and many doubled quotes.
+    lines = csv_lines(spark, {1: ["a,b", ' "p, q",2', '5" pipe,3', '"' + '""' * 5000 + '",4']})
+    found = {(r.line_no, r.column_index): r.value for r in csv_records.csv_scan_raw(lines).collect()}
+    assert (found[2, 1], found[2, 2]) == ("p, q", "2") and (found[3, 1], found[3, 2]) == ('5" pipe', "3")
+    assert found[4, 1] == '"' * 5000 and csv_records.csv_scan(lines).first().status == "ok"
+
+
+def test_request_bodies_keep_json_types(spark):
+    # Made-up bodies that look like record sets but aren't, and numbers in unusual forms.
+    bodies = ['{"data": "[1,2]"}', "{'data': [1]}", '{"data": [1]} junk', '{"data": null}',
+              '{"data": ["{\\"a\\":1}", {"n": 1.50, "e": 1e3, "t": "x, 12, y", "l": [1, 2], "d": 12345678901234567890.1234567890, "m": -5}]}']
+    reqs = spark.createDataFrame([(i, None, "/analyze", 7, b) for i, b in enumerate(bodies)], SCHEMAS["api_requests"])
+    found = {r.request_id: (r.status, r.reason, r.n_records) for r in requests.validate_analyze_requests(reqs).collect()}
+    assert found == {0: (400, "data_not_nonempty_array", None), 1: (400, "missing_data", None), 2: (400, "missing_data", None),
+                     3: (400, "data_not_nonempty_array", None), 4: (200, None, 2)}
+    cells = {(r.record_index, r.key): r.value for r in requests.json_records_scan(reqs).collect()}
+    assert cells == {(1, "n"): "1.50", (1, "e"): "1e3", (1, "t"): "x, 12, y", (1, "l"): "[1,2]",
+                     (1, "d"): "12345678901234567890.1234567890", (1, "m"): "-5"}
+
+
+def test_text_requests_with_a_long_lexicon(spark):
+    terms = spark.range(50000).selectExpr("concat('w', translate(cast(id as string), '0123456789', 'abcdefghij')) as term", "1 as polarity")
+    terms = terms.union(spark.createDataFrame([("bad", -1)], "term string, polarity int"))
+    bodies = ['{"text": "bad"}', '{"text": "wb wc bad"}', "{'text': 'bad'}", '{"text": "bad"} junk']
+    reqs = spark.createDataFrame([(i, None, "/analyze-text", None, b) for i, b in enumerate(bodies)], SCHEMAS["api_requests"])
+    found = {r.request_id: (r.status, r.sentiment) for r in requests.score_text_requests(reqs, terms).collect()}
+    assert found == {0: (200, "NEGATIVE"), 1: (200, "POSITIVE"), 2: (400, None), 3: (400, None)}
+
+
+def test_later_label_batches_are_added(spark, scratch_dir):
+    import datetime as dt
+    store = incremental.LabelStore(spark, os.path.join(scratch_dir, "labels"))
+    for number in (1, 2, 1):
+        store.merge(spark.createDataFrame([(number, "POSITIVE", dt.datetime(2024, 1, number), "a")], SCHEMAS["feedback_labels"]))
+    assert sorted(r[0] for r in store.current().collect()) == [1, 2]
