@@ -14,11 +14,14 @@ from tabsight.plans import reports
 from tabsight.session import scratch_path
 from tabsight.sources import csv_records, csv_sink, requests
 from tabsight.streaming import incremental
-from tabsight.sources.tables import ledger_lines, lexicon, read_table
+from tabsight.sources.tables import LEDGER_LABEL_COLUMNS, ledger_lines, lexicon, read_table
 
 
-def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return ledger_lines(spark, base)
+MONEY = ("revenue", "cost", "profit", "loss", "units")
+
+
+def _lines(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    return ledger_lines(spark, base, *columns)
 
 
 # Cleaning
@@ -35,15 +38,15 @@ def drop_duplicate_rows(spark, base):
 
 
 def coerce_numeric(spark, base):
-    return clean.coerce_numeric(_lines(spark, base))
+    return clean.coerce_numeric(_lines(spark, base, *MONEY))
 
 
 def coerce_dates(spark, base):
-    return clean.coerce_dates(_lines(spark, base))
+    return clean.coerce_dates(_lines(spark, base, "order_date"))
 
 
 def trim_categoricals(spark, base):
-    return clean.trim_categoricals(_lines(spark, base))
+    return clean.trim_categoricals(_lines(spark, base, *LEDGER_LABEL_COLUMNS))
 
 
 def drop_invalid_rows(spark, base):
@@ -105,71 +108,71 @@ def explorer_profile(spark, base):
 
 # Periods and KPIs
 def calendar_periods(spark, base):
-    return periods.calendar_periods(_lines(spark, base))
+    return periods.calendar_periods(_lines(spark, base, "order_date"))
 
 
 def row_periods(spark, base):
-    return periods.row_periods(_lines(spark, base))
+    return periods.row_periods(_lines(spark, base, "order_date"))
 
 
 def financial_metrics(spark, base):
-    return kpis.financial_metrics(_lines(spark, base))
+    return kpis.financial_metrics(_lines(spark, base, *MONEY))
 
 
 def profit_loss_by_period(spark, base):
-    return kpis.profit_loss_by_period(_lines(spark, base))
+    return kpis.profit_loss_by_period(_lines(spark, base, "order_date", *MONEY))
 
 
 def revenue_expenses_by_period(spark, base):
-    return kpis.revenue_expenses_by_period(_lines(spark, base))
+    return kpis.revenue_expenses_by_period(_lines(spark, base, "order_date", *MONEY))
 
 
 def period_change(spark, base):
-    return kpis.period_change(_lines(spark, base))
+    return kpis.period_change(_lines(spark, base, "order_date", *MONEY))
 
 
 def executive_kpis(spark, base):
-    return kpis.executive_kpis(_lines(spark, base))
+    return kpis.executive_kpis(_lines(spark, base, "order_date", *MONEY))
 
 
 def sales_by_category(spark, base):
-    return kpis.sales_by_category(_lines(spark, base))
+    return kpis.sales_by_category(_lines(spark, base, "category", *MONEY))
 
 
 def regional_performance(spark, base):
-    return kpis.regional_performance(_lines(spark, base))
+    return kpis.regional_performance(_lines(spark, base, "region", *MONEY))
 
 
 def top_products(spark, base):
-    return kpis.top_products(_lines(spark, base))
+    return kpis.top_products(_lines(spark, base, "product", *MONEY))
 
 
 def all_uploads_top_products(spark, base):
-    return kpis.all_uploads_top_products(_lines(spark, base))
+    return kpis.all_uploads_top_products(_lines(spark, base, "product", *MONEY))
 
 
 def all_uploads_kpis(spark, base):
-    return kpis.all_uploads_kpis(_lines(spark, base))
+    return kpis.all_uploads_kpis(_lines(spark, base, "order_date", *MONEY))
 
 
 def composition(spark, base):
-    return kpis.composition(_lines(spark, base))
+    return kpis.composition(_lines(spark, base, "category"))
 
 
 def distribution(spark, base):
-    return kpis.distribution(_lines(spark, base))
+    return kpis.distribution(_lines(spark, base, "region"))
 
 
 def period_trend(spark, base):
-    return kpis.period_trend(_lines(spark, base))
+    return kpis.period_trend(_lines(spark, base, "order_date", *MONEY))
 
 
 def growth_rate(spark, base):
-    return kpis.growth_rate(_lines(spark, base))
+    return kpis.growth_rate(_lines(spark, base, "order_date", *MONEY))
 
 
 def growth_forecast(spark, base):
-    return kpis.growth_forecast(_lines(spark, base))
+    return kpis.growth_forecast(_lines(spark, base, "order_date", *MONEY))
 
 
 def chart_recommendations(spark, base):
@@ -178,27 +181,27 @@ def chart_recommendations(spark, base):
 
 # Explorer
 def dimension_values(spark, base):
-    return explore.dimension_values(_lines(spark, base))
+    return explore.dimension_values(_lines(spark, base, "region"))
 
 
 def filter_drill(spark, base):
-    return explore.filter_drill(_lines(spark, base))
+    return explore.filter_drill(_lines(spark, base, "region", "category"))
 
 
 def dimension_breakdown(spark, base):
-    return explore.dimension_breakdown(_lines(spark, base))
+    return explore.dimension_breakdown(_lines(spark, base, "region", "revenue", "profit"))
 
 
 def monthly_series(spark, base):
-    return explore.monthly_series(_lines(spark, base))
+    return explore.monthly_series(_lines(spark, base, "order_date", "revenue", "profit"))
 
 
 def breakdown_share(spark, base):
-    return explore.breakdown_share(_lines(spark, base))
+    return explore.breakdown_share(_lines(spark, base, "region", "revenue", "profit"))
 
 
 def sorted_rows(spark, base):
-    return explore.sorted_rows(_lines(spark, base))
+    return explore.sorted_rows(_lines(spark, base, "revenue"))
 
 
 def preview_rows(spark, base):
@@ -307,7 +310,7 @@ def top_correlations(spark, base):
 
 
 def approx_distinct_products(spark, base):
-    return stats.approx_distinct_products(_lines(spark, base))
+    return stats.approx_distinct_products(_lines(spark, base, "product"))
 
 
 def approx_summary_quartiles(spark, base):

@@ -1,11 +1,11 @@
 """Financial metrics, period aggregates, headline KPIs, rankings and the growth forecast.
 
-Rows are prepared once (:func:`prepare_ledger`): one per-upload aggregate
-decides which measures exist and how periods are cut, and is joined back to
-the rows (adaptive execution broadcasts it when small). Every report after
-that is a hash aggregate with partial aggregation, so a hot upload or key
-costs one partial row per task; top-k uses ``row_number() <= k``, which
-Spark turns into a per-task group limit before the shuffle.
+One upload may hold a third of all rows, so rows are never joined to facts of
+their upload before they are aggregated. :func:`metric_sums` adds up every
+reading of a measure per (upload, key); which reading an upload's columns call
+for is decided afterwards on those sums (:func:`choose_metrics`). Top-k lists
+use ``row_number() <= k``, which Spark turns into a per-task group limit before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsight.functions.cells import month_ordinal, number_or_zero, parse_date, trim_ws
-from tabsight.operators.periods import period_mode_aggs, period_mode_expr, with_periods
+from tabsight.functions.cells import month_ordinal, number_or_zero, parse_date, trimmed_or_null
+from tabsight.operators.periods import period_mode_expr, with_row_buckets
+from tabsight.plans.ranking import join_upload_facts, last_slice
 
 # Fallbacks of the growth model.
 GROWTH_FEW_PERIODS = 1 + 0.15 * 0.65   # under two periods
@@ -36,64 +37,97 @@ def _metric_columns() -> dict[str, Column]:
             "orders": number_or_zero("units")}
 
 
-def _flag_aggs() -> list[Column]:
-    return [(F.count("profit") > 0).alias("_has_profit"), (F.count("loss") > 0).alias("_has_loss"),
-            F.count(F.lit(1)).alias("_n_rows")]
-
-
-def with_metrics(df: DataFrame) -> DataFrame:
-    """Adds revenue, expenses, profit, loss, sales and orders to raw ledger rows."""
-    flags = df.groupBy("upload_id").agg(*_flag_aggs())
-    j = df.join(flags, "upload_id")
-    return j.withColumns(_metric_columns()).drop("_has_profit", "_has_loss", "_n_rows")
-
-
 def financial_metrics(lines: DataFrame) -> DataFrame:
-    return with_metrics(lines).select("line_id", "upload_id", "revenue", "expenses", "profit", "loss",
-                                      "sales", "orders")
-
-
-def prepare_ledger(lines: DataFrame) -> DataFrame:
-    """Rows with metrics, ``period``, ``period_ord`` and the upload's row count ``_n_rows``."""
-    base = lines.select("line_id", "upload_id", "line_no", "order_date", "region", "category", "product",
-                        "revenue", "cost", "profit", "loss", "units", parse_date("order_date").alias("_day"))
-    facts = base.groupBy("upload_id").agg(*_flag_aggs(), *period_mode_aggs(F.col("_day")))
-    facts = facts.select("upload_id", "_has_profit", "_has_loss", "_n_rows",
-                         period_mode_expr().alias("period_mode"))
-    j = base.join(facts, "upload_id").withColumns(_metric_columns())
-    return with_periods(j).drop("_has_profit", "_has_loss")
+    """Revenue, expenses, profit, loss, sales and orders of every ledger row."""
+    flags = lines.groupBy("upload_id").agg((F.count("profit") > 0).alias("_has_profit"),
+                                           (F.count("loss") > 0).alias("_has_loss"), last_slice())
+    return join_upload_facts(lines, flags).withColumns(_metric_columns()).select(
+        "line_id", "upload_id", *SUMMED)
 
 
 SUMMED = ["revenue", "expenses", "profit", "loss", "sales", "orders"]
 
 
-def all_period_sums(prepared: DataFrame) -> DataFrame:
+def metric_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per (upload, keys): row count and the sum of every reading of the measures.
+
+    ``rows`` holds the raw money cells. Profit is read from its own column or
+    derived from the others, and loss likewise; all readings are summed.
+    """
+    parsed = rows.select("upload_id", *keys, "profit", "loss", number_or_zero("revenue").alias("_r"),
+                         number_or_zero("cost").alias("_c"), number_or_zero("profit").alias("_p"),
+                         number_or_zero("loss").alias("_l"), number_or_zero("units").alias("_u"))
+    return parsed.groupBy("upload_id", *keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("profit").alias("_n_profit"), F.count("loss").alias("_n_loss"),
+        F.sum("_r").alias("revenue"), F.sum("_c").alias("expenses"), F.sum("_u").alias("orders"),
+        F.sum("_p").alias("_profit"), F.sum("_l").alias("_loss"),
+        F.sum(F.greatest(-F.col("_p"), F.lit(0.0))).alias("_negative_profit"),
+        F.sum(F.greatest(F.col("_c") - F.col("_r"), F.lit(0.0))).alias("_excess_cost"))
+
+
+def upload_flags(sums: DataFrame) -> DataFrame:
+    """Per upload, from all of its :func:`metric_sums`: whether it has a profit and a loss column."""
+    return sums.groupBy("upload_id").agg((F.sum("_n_profit") > 0).alias("_has_profit"),
+                                         (F.sum("_n_loss") > 0).alias("_has_loss"))
+
+
+def choose_metrics(sums: DataFrame) -> DataFrame:
+    """Replaces the readings by profit, loss and sales; needs the flags of :func:`upload_flags`."""
+    profit = (F.when(F.col("_has_profit"), F.col("_profit"))
+               .when(F.col("_has_loss"), F.col("revenue") - F.col("_loss"))
+               .otherwise(F.col("revenue") - F.col("expenses")))
+    loss = (F.when(F.col("_has_loss"), F.col("_loss"))
+             .when(F.col("_has_profit"), F.col("_negative_profit")).otherwise(F.col("_excess_cost")))
+    return sums.withColumns({"profit": profit, "loss": loss, "sales": F.col("revenue")}).drop(
+        "_has_profit", "_has_loss", "_n_profit", "_n_loss", "_profit", "_loss", "_negative_profit", "_excess_cost")
+
+
+def all_period_sums(lines: DataFrame) -> DataFrame:
     """Per (upload, period) including the null period: sums of every metric and the row count.
 
-    One pass over the rows serves both the per-period series (non-null
-    periods) and the all-time totals (the sum over all of an upload's groups).
+    Rows are summed per month first; years and the choice between months,
+    years and positions follow from that small table. Only uploads without
+    dates have their rows numbered.
     """
-    return (prepared.groupBy("upload_id", "period", "period_ord")
-            .agg(*[F.sum(m).alias(m) for m in SUMMED], F.count(F.lit(1)).alias("n_rows")))
+    rows = lines.select("line_id", "upload_id", "line_no", month_ordinal(parse_date("order_date")).alias("_month"),
+                        "revenue", "cost", "profit", "loss", "units")
+    by_month = metric_sums(rows, "_month")
+    dated = F.sum(F.when(F.col("_month").isNotNull(), F.col("n_rows")).otherwise(0))
+    modes = by_month.groupBy("upload_id").agg(dated.alias("_n_dated"), F.count("_month").alias("_n_months")).select(
+        "upload_id", period_mode_expr().alias("period_mode"))
+    year, monthly = F.floor(F.col("_month") / 12), F.col("period_mode") == "month"
+    from_dates = by_month.join(modes.where("period_mode != 'position'"), "upload_id").withColumns({
+        "period": F.when(monthly, F.format_string("%04d-%02d", year, F.col("_month") % 12 + 1))
+                   .otherwise(F.format_string("%04d", year)),
+        "period_ord": F.when(monthly, F.col("_month")).otherwise(year)})
+    from_dates = from_dates.withColumn("period", F.when(F.col("_month").isNotNull(), F.col("period")))
+    buckets = metric_sums(with_row_buckets(rows, modes.where("period_mode = 'position'")), "bucket")
+    from_positions = buckets.withColumns({"period": F.concat(F.lit("P"), F.col("bucket")),
+                                          "period_ord": F.col("bucket").cast("long")})
+    readings = [c for c in by_month.columns if c not in ("upload_id", "_month")]
+    keys = ["upload_id", "period", "period_ord"]
+    sums = (from_dates.select(*keys, *readings).unionByName(from_positions.select(*keys, *readings))
+            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in readings]))
+    return choose_metrics(sums.join(upload_flags(by_month), "upload_id"))
 
 
 def totals_from(sums: DataFrame) -> DataFrame:
     return sums.groupBy("upload_id").agg(*[F.sum(m).alias(m) for m in SUMMED], F.sum("n_rows").alias("n_rows"))
 
 
-def period_sums(prepared: DataFrame) -> DataFrame:
+def period_sums(lines: DataFrame) -> DataFrame:
     """Per (upload, non-null period): sums of every metric and the row count."""
-    return all_period_sums(prepared).where(F.col("period").isNotNull())
+    return all_period_sums(lines).where(F.col("period").isNotNull())
 
 
 def profit_loss_by_period(lines: DataFrame) -> DataFrame:
-    return (period_sums(prepare_ledger(lines))
+    return (period_sums(lines)
             .select("upload_id", "period", "period_ord", "profit", "loss")
             .orderBy("upload_id", "period_ord"))
 
 
 def revenue_expenses_by_period(lines: DataFrame) -> DataFrame:
-    return (period_sums(prepare_ledger(lines))
+    return (period_sums(lines)
             .select("upload_id", "period", "period_ord", "revenue", "expenses")
             .orderBy("upload_id", "period_ord"))
 
@@ -125,7 +159,7 @@ def latest_two(sums: DataFrame, group_cols: list[str], ord_col: str, value_cols:
 
 
 def period_change(lines: DataFrame) -> DataFrame:
-    sums = period_sums(prepare_ledger(lines))
+    sums = period_sums(lines)
     last = latest_two(sums, ["upload_id"], "period_ord", METRICS)
     rows = last.select("upload_id", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"{m}_cur").alias("cur"), F.col(f"{m}_prev").alias("prev"))
@@ -137,7 +171,7 @@ def period_change(lines: DataFrame) -> DataFrame:
 def executive_kpis(lines: DataFrame) -> DataFrame:
     """Four headline figures per upload with the latest period's change."""
     # The small per-period table feeds both the totals and the latest change: store it once.
-    every = all_period_sums(prepare_ledger(lines)).checkpoint()
+    every = all_period_sums(lines).checkpoint()
     totals = totals_from(every)
     sums = every.where(F.col("period").isNotNull()).withColumnRenamed("orders", "orders_sum")
     last = latest_two(sums, ["upload_id"], "period_ord", ["revenue", "profit", "loss", "orders_sum", "n_rows"])
@@ -163,63 +197,66 @@ def executive_kpis(lines: DataFrame) -> DataFrame:
     return j.select("upload_id", F.explode(F.array(*structs)).alias("x")).select("upload_id", "x.*")
 
 
-def top_by_key(prepared: DataFrame, key_col: str, out_key: str, k: int, measures: dict[str, Column],
-               group_cols: tuple[str, ...] = ("upload_id",), order_measure: str | None = None) -> DataFrame:
-    """Top-k trimmed keys per group by a summed measure, ties to the smaller key; adds ``rank``."""
-    key = trim_ws(key_col)
-    keyed = prepared.where(F.col(key_col).isNotNull() & (key != "")).withColumn(out_key, key)
-    sums = keyed.groupBy(*group_cols, out_key).agg(*[v.alias(n) for n, v in measures.items()])
-    order_measure = order_measure or next(iter(measures))
-    w = Window.partitionBy(*group_cols).orderBy(F.col(order_measure).desc(), F.col(out_key).asc())
-    return sums.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def top_by_sales(lines: DataFrame, key_col: str, k: int) -> DataFrame:
+    """Per upload, the k trimmed values of a column with the highest sales, ties to the smaller value.
+
+    Sales don't depend on the upload's columns, so rows are ranked before the
+    flags that profit needs are joined.
+    """
+    sums = metric_sums(lines.withColumn(key_col, trimmed_or_null(key_col)), key_col)
+    w = Window.partitionBy("upload_id").orderBy(F.col("revenue").desc(), F.col(key_col).asc())
+    top = (sums.where(F.col(key_col).isNotNull()).withColumn("rank", F.row_number().over(w).cast("int"))
+               .where(F.col("rank") <= k))
+    return choose_metrics(top.join(upload_flags(sums), "upload_id"))
 
 
 def sales_by_category(lines: DataFrame) -> DataFrame:
-    df = with_metrics(lines.select("upload_id", "category", "revenue", "cost", "profit", "loss", "units"))
-    return top_by_key(df, "category", "category", 12, {"sales": F.sum("sales")}).select(
-        "upload_id", "category", "sales", F.col("rank").cast("int"))
+    return top_by_sales(lines, "category", 12).select("upload_id", "category", "sales", "rank")
 
 
 def regional_performance(lines: DataFrame) -> DataFrame:
-    df = with_metrics(lines.select("upload_id", "region", "revenue", "cost", "profit", "loss", "units"))
-    return top_by_key(df, "region", "region", 10, {"sales": F.sum("sales"), "profit": F.sum("profit")}).select(
-        "upload_id", "region", "sales", "profit", F.col("rank").cast("int"))
+    return top_by_sales(lines, "region", 10).select("upload_id", "region", "sales", "profit", "rank")
 
 
 def top_products(lines: DataFrame) -> DataFrame:
-    df = with_metrics(lines.select("upload_id", "product", "revenue", "cost", "profit", "loss", "units"))
-    return top_by_key(df, "product", "product", 10, {"sales": F.sum("sales"), "profit": F.sum("profit")}).select(
-        "upload_id", "product", "sales", "profit", F.col("rank").cast("int"))
+    return top_by_sales(lines, "product", 10).select("upload_id", "product", "sales", "profit", "rank")
+
+
+def product_sales(lines: DataFrame) -> DataFrame:
+    """Sales, profit and rows per trimmed product over every upload, each judged by its own upload's columns."""
+    sums = metric_sums(lines.withColumn("product", trimmed_or_null("product")), "product")
+    judged = choose_metrics(sums.where(F.col("product").isNotNull()).join(upload_flags(sums), "upload_id"))
+    return judged.groupBy("product").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
+                                         F.sum("n_rows").alias("n_rows"))
 
 
-def all_uploads_top_products(lines: DataFrame) -> DataFrame:
-    """Top 10 products over every upload; each row's metrics use its own upload's columns."""
-    df = with_metrics(lines.select("upload_id", "product", "revenue", "cost", "profit", "loss", "units"))
-    df = df.withColumn("_all", F.lit(0))
-    top = top_by_key(df, "product", "product", 10,
-                     {"sales": F.sum("sales"), "profit": F.sum("profit"), "n_rows": F.count(F.lit(1))},
-                     group_cols=("_all",))
-    return top.select("product", "sales", "profit", "n_rows", F.col("rank").cast("int"))
+def all_uploads_top_products(lines: DataFrame, k: int = 10) -> DataFrame:
+    top = product_sales(lines).orderBy(F.col("sales").desc(), F.col("product").asc()).limit(k)
+    w = Window.orderBy(F.col("sales").desc(), F.col("product").asc())
+    return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def count_top(lines: DataFrame, key_col: str, out_key: str, k: int) -> DataFrame:
-    """The k most common trimmed values per upload by row count."""
-    return top_by_key(lines, key_col, out_key, k, {"value": F.count(F.lit(1))})
+    """The k most common trimmed values per upload by row count, ties to the smaller value."""
+    counts = (lines.select("upload_id", trimmed_or_null(key_col).alias(out_key)).where(F.col(out_key).isNotNull())
+                   .groupBy("upload_id", out_key).agg(F.count(F.lit(1)).alias("value")))
+    w = Window.partitionBy("upload_id").orderBy(F.col("value").desc(), F.col(out_key).asc())
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def composition(lines: DataFrame) -> DataFrame:
-    return count_top(lines.select("upload_id", "category"), "category", "label", 5).select(
+    return count_top(lines, "category", "label", 5).select(
         "upload_id", "label", "value", F.col("rank").cast("int"))
 
 
 def distribution(lines: DataFrame) -> DataFrame:
-    return count_top(lines.select("upload_id", "region"), "region", "category", 8).select(
+    return count_top(lines, "region", "category", 8).select(
         "upload_id", "category", "value", F.col("rank").cast("int"))
 
 
 def period_trend(lines: DataFrame) -> DataFrame:
     """Revenue per period, or rows per period when the upload's revenue sums to 0."""
-    every = all_period_sums(prepare_ledger(lines)).checkpoint()
+    every = all_period_sums(lines).checkpoint()
     totals = totals_from(every).select("upload_id", F.col("revenue").alias("_total"))
     sums = every.where(F.col("period").isNotNull()).join(totals, "upload_id")
     use_rev = F.col("_total") != 0
@@ -247,38 +284,42 @@ def growth_from_sums(sums: DataFrame) -> DataFrame:
                     fallback.alias("fallback"))
 
 
-def growth_rate(lines: DataFrame) -> DataFrame:
-    sums = period_sums(prepare_ledger(lines)).checkpoint()
-    uploads = lines.select("upload_id").distinct()
-    g = growth_from_sums(sums)
-    # Uploads whose rows all lack a period still get a (fallback) growth row.
+def growth_of(every: DataFrame) -> DataFrame:
+    """Growth per upload from :func:`all_period_sums`; uploads whose rows all lack a period get the fallback."""
+    g = growth_from_sums(every.where(F.col("period").isNotNull()))
     missing = F.col("n_periods").isNull()
-    return uploads.join(g, "upload_id", "left").select(
-        "upload_id", F.coalesce("n_periods", F.lit(0)).cast("int").alias("n_periods"),
+    return every.groupBy("upload_id").agg(F.sum("n_rows").alias("n_rows")).join(g, "upload_id", "left").select(
+        "upload_id", "n_rows", F.coalesce("n_periods", F.lit(0)).cast("int").alias("n_periods"),
         F.when(missing, F.lit(GROWTH_FEW_PERIODS)).otherwise(F.col("raw_growth")).alias("raw_growth"),
         F.when(missing, F.lit(GROWTH_FEW_PERIODS)).otherwise(F.col("growth")).alias("growth"),
         F.when(missing, F.lit("few_periods")).otherwise(F.col("fallback")).alias("fallback"))
 
 
+def growth_rate(lines: DataFrame) -> DataFrame:
+    return growth_of(all_period_sums(lines).checkpoint()).drop("n_rows")
+
+
 def growth_forecast(lines: DataFrame, period_label: str = "Order Date") -> DataFrame:
     """Five points per upload: max(1, floor(rows * g^h)) for h = 0..4 (growth applied to the row count)."""
-    g = growth_rate(lines)
-    n = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_base"))
-    j = n.join(g, "upload_id").withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_HORIZON - 1))))
+    return forecast_of(all_period_sums(lines).checkpoint(), period_label)
+
+
+def forecast_of(every: DataFrame, period_label: str = "Order Date") -> DataFrame:
+    """The forecast of :func:`growth_forecast` from :func:`all_period_sums`."""
+    j = growth_of(every).withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_HORIZON - 1))))
     label = (F.when(F.col("h") == 0, "Current")
               .when(F.col("h") == 1, F.lit(f"Next {period_label}"))
               .otherwise(F.format_string(f"Next +%d {period_label}", F.col("h"))))
-    predicted = F.greatest(F.lit(1), F.floor(F.col("_base") * F.pow(F.col("growth"), F.col("h")))).cast("long")
+    predicted = F.greatest(F.lit(1), F.floor(F.col("n_rows") * F.pow(F.col("growth"), F.col("h")))).cast("long")
     return j.select("upload_id", F.col("h").cast("int"), label.alias("period"), predicted.alias("predicted"))
 
 
 def all_uploads_kpis(lines: DataFrame) -> DataFrame:
     """All-time totals over every upload, with the latest calendar month's change."""
-    df = with_metrics(lines.select("upload_id", "order_date", "revenue", "cost", "profit", "loss", "units"))
-    day = parse_date("order_date")
-    df = df.withColumn("_m", month_ordinal(day))
-    # One pass: sums per month, the unparsed rows forming a null month; totals add the months up.
-    every = df.groupBy("_m").agg(*[F.sum(m).alias(m) for m in METRICS]).withColumn("_all", F.lit(0))
+    by_month = metric_sums(lines.withColumn("_m", month_ordinal(parse_date("order_date"))), "_m")
+    judged = choose_metrics(by_month.join(upload_flags(by_month), "upload_id"))
+    # Rows without a date form a null month; totals add the months up.
+    every = judged.groupBy("_m").agg(*[F.sum(m).alias(m) for m in METRICS]).withColumn("_all", F.lit(0))
     totals = every.groupBy("_all").agg(*[F.sum(m).alias(m) for m in METRICS])
     monthly = every.where(F.col("_m").isNotNull())
     last = latest_two(monthly, ["_all"], "_m", METRICS)
@@ -295,18 +336,11 @@ def all_uploads_kpis(lines: DataFrame) -> DataFrame:
 
 def chart_recommendations(lines: DataFrame) -> DataFrame:
     """Chart type, axes and value format per upload for the five executive breakdowns."""
-    prepared = prepare_ledger(lines)
-    n_periods = period_sums(prepared).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_periods"))
-
-    def n_keys(col: str, k: int, name: str) -> DataFrame:
-        key = trim_ws(col)
-        return (prepared.where(F.col(col).isNotNull() & (key != "")).groupBy("upload_id")
-                .agg(F.least(F.count_distinct(key), F.lit(k)).alias(name)))
-
-    uploads = prepared.select("upload_id").distinct()
-    j = (uploads.join(n_periods, "upload_id", "left").join(n_keys("category", 12, "n_cat"), "upload_id", "left")
-                .join(n_keys("region", 10, "n_reg"), "upload_id", "left")
-                .join(n_keys("product", 10, "n_prod"), "upload_id", "left").fillna(0))
+    n_periods = period_sums(lines).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_periods"))
+    n_keys = lines.groupBy("upload_id").agg(*[
+        F.least(F.count_distinct(trimmed_or_null(c)), F.lit(k)).alias(name)
+        for c, k, name in (("category", 12, "n_cat"), ("region", 10, "n_reg"), ("product", 10, "n_prod"))])
+    j = n_keys.join(n_periods, "upload_id", "left").fillna(0)
 
     def chart(name, n, typ, x, ys):
         return F.struct(F.lit(name).alias("chart"), F.col(n).cast("long").alias("n_points"), typ.alias("type"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.functions.cells import is_blank, is_present, parse_date, parse_number, trim_ws
-from tabsight.plans.ranking import global_positions, pick_ranks
+from tabsight.plans.ranking import global_positions, join_upload_facts, last_slice, pick_ranks
 from tabsight.sources.tables import LEDGER_VALUE_COLUMNS
 
 NUMERIC_SHARE = 0.8   # share of present cells that must parse as numbers
@@ -38,7 +38,7 @@ def parsed_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) ->
 
     Each cell is parsed once here; aggregates then only reference the flags.
     """
-    return lines.select("upload_id", *_flag_columns(columns))
+    return lines.select("upload_id", "line_no", *_flag_columns(columns))
 
 
 def with_parse_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
@@ -65,7 +65,7 @@ def column_profile(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS)
     Columns per value column ``c``: ``has_c`` (non-null in some row),
     ``present_c``, ``numeric_c``, ``date_c``, ``type_c``.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs = [F.count(F.lit(1)).alias("n_rows"), last_slice()]
     for c in columns:
         aggs += [
             F.max(F.col(f"_nn_{c}")).alias(f"has_{c}"),
@@ -105,15 +105,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def with_upload_types(lines: DataFrame, prof: DataFrame | None = None) -> DataFrame:
     """Ledger rows with their upload's ``has_c`` and ``type_c`` columns attached.
 
-    The profile has one row per upload; adaptive execution broadcasts it
-    when it is small at run time and otherwise shuffles it with skew-join
-    splitting of hot uploads.
+    The profile has one row per upload and is joined in slices of a hot upload.
     """
     prof = column_profile(lines) if prof is None else prof
-    keep = ["upload_id", "n_rows"] + [f"has_{c}" for c in LEDGER_VALUE_COLUMNS] + \
+    keep = ["upload_id", "n_rows", "_last_slice"] + [f"has_{c}" for c in LEDGER_VALUE_COLUMNS] + \
            [f"type_{c}" for c in LEDGER_VALUE_COLUMNS]
     # Parse flags are computed before the join so the predicates after it stay small.
-    return with_parse_flags(lines).join(prof.select(*keep), "upload_id")
+    return join_upload_facts(with_parse_flags(lines), prof.select(*keep))
 
 
 def cell_fits_type(c: str) -> Column:
@@ -220,19 +218,19 @@ def upload_quality_report(lines: DataFrame) -> DataFrame:
         F.when(fails > 0, "red").when(warns >= 2, "yellow").otherwise("green").alias("status"))
 
 
-def _column_cells(lines: DataFrame, prof: DataFrame) -> DataFrame:
+def column_cells(lines: DataFrame, prof: DataFrame) -> DataFrame:
     """Long (upload, column, raw cell) rows for the columns each upload has, with the column type."""
-    cells = lines.select("upload_id", "line_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in LEDGER_VALUE_COLUMNS
-    ])).alias("x")).select("upload_id", "line_id", "x.column_name", "x.raw")
-    types = unpivot_profile(prof).select("upload_id", "column_name", "type")
-    return cells.join(types, ["upload_id", "column_name"])
+    types = [F.when(F.col(f"has_{c}"), F.col(f"type_{c}")).alias(f"type_{c}") for c in LEDGER_VALUE_COLUMNS]
+    typed = join_upload_facts(lines, prof.select("upload_id", "_last_slice", *types))
+    return typed.select("upload_id", "line_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"), F.col(f"type_{c}").alias("type"))
+        for c in LEDGER_VALUE_COLUMNS])).alias("x")).select("upload_id", "line_id", "x.*").where("type is not null")
 
 
 def summary_statistics(lines: DataFrame) -> DataFrame:
     """Per (upload, column): numeric summary with exact quartiles, or count/unique/top/freq."""
     prof = column_profile(lines)
-    cells = _column_cells(lines, prof)
+    cells = column_cells(lines, prof)
     numeric = (cells.where(F.col("type") == "numeric")
                     .select("upload_id", "column_name", "line_id", parse_number("raw").alias("v"))
                     .where(F.col("v").isNotNull()))
@@ -266,28 +264,15 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
         F.when(~is_num, F.col("freq")).cast("long").alias("freq"))
 
 
-SMALL_GROUP_VALUES = 1_000_000   # groups up to this size are summarised in one task's memory
-
-
 def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, tiebreak_col: str,
-                    quantiles: dict[str, float], small_group_values: int = SMALL_GROUP_VALUES) -> DataFrame:
+                    quantiles: dict[str, float]) -> DataFrame:
     """Exact quantiles per group, linear interpolation at position q * (n - 1).
 
-    Groups of at most ``small_group_values`` values use Spark's exact
-    ``percentile`` aggregate, whose buffer is bounded by that size. Larger
-    groups are ranked by a global range sort, so a hot group is spread over
+    Values are ranked by one global range sort, so a hot group is spread over
     many tasks, and only the two order statistics around each position are
     fetched.
     """
-    values = values.select(*group_cols, value_col, tiebreak_col).checkpoint()
-    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    sized = values.join(sizes, group_cols)
-    small = sized.where(F.col("_n") <= small_group_values).groupBy(*group_cols).agg(
-        *[F.percentile(F.col(value_col), F.lit(q)).alias(name) for name, q in quantiles.items()])
-    if sizes.where(F.col("_n") > small_group_values).limit(1).count() == 0:
-        return small
-    large = sized.where(F.col("_n") > small_group_values).drop("_n")
-    positioned, bounds = global_positions(large.select(*group_cols, value_col, tiebreak_col),
+    positioned, bounds = global_positions(values.select(*group_cols, value_col, tiebreak_col),
                                           group_cols, [value_col, tiebreak_col])
     ranks = {}
     for name, q in quantiles.items():
@@ -302,7 +287,7 @@ def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, ti
         frac = pos - F.floor(pos)
         lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
         out.append((lo + (hi - lo) * frac).alias(name))
-    return small.unionByName(picked.select(*out))
+    return picked.select(*out)
 
 
 def explorer_profile(lines: DataFrame) -> DataFrame:
@@ -341,11 +326,11 @@ def explorer_profile(lines: DataFrame) -> DataFrame:
     primary = F.coalesce(first_name(lambda x: x["has"] & x["numeric"] & x["metriclike"]),
                          F.try_element_at(numerics, F.lit(1))["name"])
     secondary = F.try_element_at(F.filter(numerics, lambda x: x["name"] != primary), F.lit(1))["name"]
-    choice = prof.select("upload_id", "n_rows", date_col.alias("date_column"), dim.alias("dimension"),
+    choice = prof.select("upload_id", "n_rows", "_last_slice", date_col.alias("date_column"), dim.alias("dimension"),
                          primary.alias("primary_metric"), secondary.alias("secondary_metric"))
     # Chart for the default view: a line over the date column, a pie for 1-6 distinct
     # values of the dimension, else bars; currency when the metric names money.
-    picked = lines.join(choice.select("upload_id", "dimension"), "upload_id")
+    picked = join_upload_facts(lines, choice.select("upload_id", "dimension", "_last_slice"))
     value = F.lit(None).cast("string")
     for c in reversed(LEDGER_VALUE_COLUMNS):
         value = F.when(F.col("dimension") == c, trimmed_label(c)).otherwise(value)

@@ -11,6 +11,9 @@ upload may hold a third of all rows. The helpers here never do that:
   (range-partitioned, so a hot group spans many tasks) plus per-group start
   offsets, from which order statistics are picked with a join on the
   position itself - a unique, evenly hashed key.
+* :func:`join_upload_facts` attaches per-upload facts to rows by upload and
+  slice of ``line_no``, so that a hot upload spreads over many tasks, also in
+  an aggregation that follows.
 """
 
 from __future__ import annotations
@@ -19,19 +22,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
+MAX_SLICES = 1 << 16   # slices of one upload; bounds the copies of its facts however sparse its line numbers are
+
+
+def _slice() -> Column:
+    return F.pmod(F.floor(F.col("line_no") / DEFAULT_CHUNK_WIDTH), F.lit(MAX_SLICES)).cast("int")
+
+
+def last_slice() -> Column:
+    """Aggregate that per-upload facts need for :func:`join_upload_facts`."""
+    return F.max(_slice()).alias("_last_slice")
+
+
+def join_upload_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows (with ``line_no``) joined to the one row of ``facts`` of their upload.
+
+    Facts are repeated once per slice of 65,536 line numbers of the upload.
+    """
+    sliced = facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_last_slice")))).drop("_last_slice")
+    return rows.withColumn("_slice", _slice()).join(sliced, ["upload_id", "_slice"]).drop("_slice")
 
 
 def row_positions(df: DataFrame, group_cols: list[str], seq_col: str, tiebreak_col: str,
-                  out_col: str = "row_index", chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                  out_col: str = "row_index", chunk_width: int = DEFAULT_CHUNK_WIDTH,
+                  groups: DataFrame | None = None) -> DataFrame:
     """Zero-based position of each row within its group, ordered by (seq_col, tiebreak_col).
 
     Exact for any data; balanced when ``seq_col`` values are roughly dense
     (each chunk of ``chunk_width`` sequence values then holds about that many
-    rows). Adds ``out_col`` and ``<out_col>_n`` (the group's row count).
+    rows). Adds ``out_col`` and ``<out_col>_n`` (the group's row count). With
+    ``groups``, rows of other groups are left out.
     """
     chunk = F.floor(F.col(seq_col) / F.lit(chunk_width)).cast("long")
     with_chunk = df.withColumn("_chunk", chunk)
     sizes = with_chunk.groupBy(*group_cols, "_chunk").agg(F.count(F.lit(1)).alias("_chunk_n"))
+    if groups is not None:
+        sizes = sizes.join(groups, group_cols, "left_semi")
     by_group = Window.partitionBy(*group_cols).orderBy("_chunk")
     offsets = (sizes
                .withColumn("_chunk_offset",

@@ -42,18 +42,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def ledger_lines(spark: SparkSession, base: str) -> DataFrame:
+def ledger_lines(spark: SparkSession, base: str, *columns: str) -> DataFrame:
     """Ledger rows with redelivered copies collapsed: one row per line_id.
 
-    Copies sharing a line_id are identical, so any survivor will do; the
-    dedupe shuffles on the (near-unique) line_id with map-side partial
-    de-duplication, so no key is hot.
+    Copies are equal in every column, so distinct rows are enough; that is a
+    hash aggregate with map-side partial de-duplication, below which filters
+    move to the scan. ``columns`` names the value cells to read (default: all).
     """
-    return read_table(spark, base, "ledger_rows").dropDuplicates(["line_id"])
-
-
-def feedback_rows(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "feedback")
+    return (read_table(spark, base, "ledger_rows")
+            .select("line_id", "upload_id", "line_no", *(columns or LEDGER_VALUE_COLUMNS)).distinct())
 
 
 def lexicon(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
@@ -192,13 +193,12 @@ def test_explorer_ops(spark):
     assert keys["2024-01"] == 3600.0 and keys["Unknown"] == 300.0 and keys["soon"] == 400.0
 
 
-def test_large_group_quantiles_match_small_path(spark):
+def test_quantiles_equal_interpolation(spark):
     from tabsight.operators.profile import exact_quantiles
     vals = [(g, float((i * 37) % 101), i) for g in (1, 2) for i in range(57 + g)]
     df = spark.createDataFrame(vals, "g BIGINT, v DOUBLE, k BIGINT")
     qs = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
-    small = {r.g: r for r in exact_quantiles(df, ["g"], "v", "k", qs).collect()}
-    large = {r.g: r for r in exact_quantiles(df, ["g"], "v", "k", qs, small_group_values=10).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", "k", qs).collect()}
     for g in (1, 2):
-        for name in qs:
-            assert small[g][name] == pytest.approx(large[g][name])
+        for name, q in qs.items():
+            assert got[g][name] == pytest.approx(np.quantile([v for h, v, _ in vals if h == g], q))
