@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsight.operators import clean, explore, findings, kpis, ml, periods, profile, stats, text
-from tabsight.plans import reports
+from tabsight.operators import (clean, explore, feedback_figures, findings, kpis, ml, outliers, periods, products, profile,
+                                stats, text)
+from tabsight.plans import cleaned_reports, reports
 from tabsight.session import scratch_path
 from tabsight.sources import csv_records, csv_sink, requests
 from tabsight.streaming import incremental
@@ -393,3 +394,36 @@ def _written(df, spark, purpose):
 def analyze_json_requests(spark, base):
     return reports.analyze_json_requests(read_table(spark, base, "api_requests"), read_table(spark, base, "uploads"),
                                          _lexicon(spark, base))
+
+
+# Products, outliers and figures beyond single reports
+def revenue_trend_line(spark, base):
+    return kpis.revenue_trend_line(_lines(spark, base, "order_date", *MONEY))
+
+
+def product_scorecard(spark, base):
+    return products.product_scorecard(_lines(spark, base, "product", *MONEY), _feedback(spark, base), _lexicon(spark, base))
+
+
+def segment_products(spark, base):
+    return products.segment_products(_lines(spark, base, "product", *MONEY))
+
+
+def explorer_view(spark, base):
+    return explore.explorer_view(_lines(spark, base))
+
+
+def feedback_report_figures(spark, base):
+    return feedback_figures.feedback_report_figures(_feedback(spark, base), _lexicon(spark, base))
+
+
+def treat_outliers(spark, base):
+    """Write the ledger with capped measures and list the capped cells."""
+    return outliers.list_outliers(_written(outliers.cap_outliers(_lines(spark, base)), spark, "treated_ledger"))
+
+
+def clean_and_report_ledgers(spark, base):
+    """Write the cleaned rows, then one report row per upload."""
+    lines = _lines(spark, base)
+    cleaned = _written(clean.clean_uploads(lines), spark, "cleaned_ledger")
+    return _written(cleaned_reports.report_cleaned_ledgers(lines, cleaned), spark, "cleaned_reports")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsight.functions.cells import BARE_YEAR, month_label, number_or_zero, parse_date, parse_number, trim_ws
+from tabsight.operators.profile import explorer_choices, value_type
+from tabsight.plans.ranking import join_upload_facts
 from tabsight.sources.tables import LEDGER_VALUE_COLUMNS
 
 UNKNOWN = "Unknown"
@@ -30,12 +32,16 @@ def dimension_values(lines: DataFrame, dimension: str = "region") -> DataFrame:
                  .distinct().orderBy("upload_id", "value"))
 
 
-def filter_drill(lines: DataFrame, filters=DEFAULT_FILTERS) -> DataFrame:
-    """Rows whose trimmed cells equal every (column, value) filter; null compares as ''."""
+def _matches(filters):
     cond = F.lit(True)
     for col, value in filters:
         cond = cond & (F.coalesce(trim_ws(_check_column(col)), F.lit("")) == F.lit(value))
-    return lines.where(cond).select("line_id", "upload_id")
+    return cond
+
+
+def filter_drill(lines: DataFrame, filters=DEFAULT_FILTERS) -> DataFrame:
+    """Rows whose trimmed cells equal every (column, value) filter; null compares as ''."""
+    return lines.where(_matches(filters)).select("line_id", "upload_id")
 
 
 def _group_key(dimension: str):
@@ -79,6 +85,45 @@ def breakdown_share(lines: DataFrame, dimension: str = "region") -> DataFrame:
                         .alias("share_pct"))
 
 
+def explorer_view(lines: DataFrame, dimension: str = "product", metric: str | None = None,
+                  secondary_metric: str | None = None, filters=(("region", "North"),), limit: int = 25) -> DataFrame:
+    """The explorer's chart per upload: filtered rows by a dimension, with two summed metrics.
+
+    Metrics default to those that :func:`profile.explorer_profile` picks. A
+    dimension that is the upload's date column gives every month in order as a
+    line; others give the ``limit`` highest values as a pie or as bars.
+    """
+    def chosen(name: str | None, default: str):
+        return F.col(default) if name is None else F.lit(_check_column(name))
+
+    choice = explorer_choices(lines).select(
+        "upload_id", "_last_slice", F.coalesce(F.col("date_column") == dimension, F.lit(False)).alias("_dated"),
+        chosen(metric, "primary_metric").alias("metric"), chosen(secondary_metric, "secondary_metric").alias("secondary_metric"))
+
+    def amount(name: str):
+        cell = F.lit(None).cast("string")
+        for c in LEDGER_VALUE_COLUMNS:
+            cell = F.when(F.col(name) == c, F.col(c)).otherwise(cell)
+        return cell
+
+    keep = lines.where(_matches(filters))
+    rows = join_upload_facts(keep, choice).select(
+        "upload_id", "_dated", "metric", "secondary_metric",
+        F.when(F.col("_dated"), month_key(dimension)).otherwise(_group_key(dimension)).alias("key"),
+        amount("metric").alias("_m"), amount("secondary_metric").alias("_s"))
+    sums = rows.groupBy("upload_id", "_dated", "metric", "secondary_metric", "key").agg(
+        F.sum(number_or_zero("_m")).alias("primary"), F.sum(number_or_zero("_s")).alias("secondary"))
+    by_value = Window.partitionBy("upload_id").orderBy(F.col("primary").desc(), F.col("key").asc())
+    top = sums.where(~F.col("_dated")).withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= limit)
+    months = sums.where("_dated").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("upload_id").orderBy("key")))
+    n_keys = sums.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_n_keys"))
+    chart = F.when(F.col("_dated"), "line").when(F.col("_n_keys") <= 6, "pie").otherwise("bar")
+    return top.unionByName(months).join(n_keys, "upload_id").select(
+        "upload_id", "key", F.col("rank").cast("int"), "metric", "secondary_metric", "primary", "secondary",
+        chart.alias("chart"), value_type(F.col("metric")).alias("value_type"))
+
+
 def sorted_rows(lines: DataFrame, sort_column: str = "revenue", descending: bool = True,
                 limit: int = 100) -> DataFrame:
     """The first ``limit`` rows per upload by the parsed sort value; unreadable values sort last."""

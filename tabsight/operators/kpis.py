@@ -171,7 +171,11 @@ def period_change(lines: DataFrame) -> DataFrame:
 def executive_kpis(lines: DataFrame) -> DataFrame:
     """Four headline figures per upload with the latest period's change."""
     # The small per-period table feeds both the totals and the latest change: store it once.
-    every = all_period_sums(lines).checkpoint()
+    return headline_of(all_period_sums(lines).checkpoint())
+
+
+def headline_of(every: DataFrame) -> DataFrame:
+    """The figures of :func:`executive_kpis` from :func:`all_period_sums`."""
     totals = totals_from(every)
     sums = every.where(F.col("period").isNotNull()).withColumnRenamed("orders", "orders_sum")
     last = latest_two(sums, ["upload_id"], "period_ord", ["revenue", "profit", "loss", "orders_sum", "n_rows"])
@@ -256,7 +260,11 @@ def distribution(lines: DataFrame) -> DataFrame:
 
 def period_trend(lines: DataFrame) -> DataFrame:
     """Revenue per period, or rows per period when the upload's revenue sums to 0."""
-    every = all_period_sums(lines).checkpoint()
+    return trend_of(all_period_sums(lines).checkpoint())
+
+
+def trend_of(every: DataFrame) -> DataFrame:
+    """The series of :func:`period_trend` from :func:`all_period_sums`."""
     totals = totals_from(every).select("upload_id", F.col("revenue").alias("_total"))
     sums = every.where(F.col("period").isNotNull()).join(totals, "upload_id")
     use_rev = F.col("_total") != 0
@@ -314,6 +322,23 @@ def forecast_of(every: DataFrame, period_label: str = "Order Date") -> DataFrame
     return j.select("upload_id", F.col("h").cast("int"), label.alias("period"), predicted.alias("predicted"))
 
 
+def revenue_trend_line(lines: DataFrame, horizon: int = 4) -> DataFrame:
+    """Per upload, the least-squares line through revenue per period and its next values.
+
+    Periods count by their ordinal, so a gap of two months is two steps. With
+    fewer than two periods there is no line.
+    """
+    x, y = F.col("period_ord").cast("double"), F.when(F.col("period_ord").isNotNull(), F.col("revenue"))
+    fit = all_period_sums(lines).groupBy("upload_id").agg(
+        F.count("period_ord").alias("n_periods"), F.regr_slope(y, x).alias("slope"), F.regr_r2(y, x).alias("r2"),
+        F.avg(x).alias("_x"), F.avg(y).alias("_y"), F.max(x).alias("_last"), (F.max(y) > F.min(y)).alias("_varies"))
+    line = F.transform(F.sequence(F.lit(1), F.lit(horizon)),
+                       lambda h: F.col("_y") + F.col("slope") * (F.col("_last") + h - F.col("_x")))
+    fitted = F.col("n_periods") >= 2
+    return fit.select("upload_id", "n_periods", F.when(fitted, F.col("slope")).alias("slope"),
+                      F.when(fitted & F.col("_varies"), F.col("r2")).alias("r2"), F.when(fitted, line).alias("forecast"))
+
+
 def all_uploads_kpis(lines: DataFrame) -> DataFrame:
     """All-time totals over every upload, with the latest calendar month's change."""
     by_month = metric_sums(lines.withColumn("_m", month_ordinal(parse_date("order_date"))), "_m")
@@ -336,7 +361,12 @@ def all_uploads_kpis(lines: DataFrame) -> DataFrame:
 
 def chart_recommendations(lines: DataFrame) -> DataFrame:
     """Chart type, axes and value format per upload for the five executive breakdowns."""
-    n_periods = period_sums(lines).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_periods"))
+    return charts_of(lines, all_period_sums(lines))
+
+
+def charts_of(lines: DataFrame, every: DataFrame) -> DataFrame:
+    """The choices of :func:`chart_recommendations` from the rows and their :func:`all_period_sums`."""
+    n_periods = every.groupBy("upload_id").agg(F.count("period").alias("n_periods"))
     n_keys = lines.groupBy("upload_id").agg(*[
         F.least(F.count_distinct(trimmed_or_null(c)), F.lit(k)).alias(name)
         for c, k, name in (("category", 12, "n_cat"), ("region", 10, "n_reg"), ("product", 10, "n_prod"))])

@@ -290,16 +290,8 @@ def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, ti
     return picked.select(*out)
 
 
-def explorer_profile(lines: DataFrame) -> DataFrame:
-    """Default explorer choices per upload: date column, dimension, primary and secondary metric.
-
-    A column is numeric when at least 60% of its rows parse as numbers; a
-    date column is the first whose name mentions date, time, month or year,
-    or that has at least 5 values of which 70% parse as dates. The dimension
-    is the date column, else a region/category/segment/product column,
-    else the first categorical one. The primary metric is a revenue-like
-    column, else the first numeric one; the secondary is the next numeric one.
-    """
+def explorer_choices(lines: DataFrame) -> DataFrame:
+    """Default date column, dimension and metrics per upload; see :func:`explorer_profile`."""
     prof = column_profile(lines)
     date_words = ("date", "time", "month", "year")
     dim_words = ("region", "category", "segment", "product")
@@ -326,8 +318,29 @@ def explorer_profile(lines: DataFrame) -> DataFrame:
     primary = F.coalesce(first_name(lambda x: x["has"] & x["numeric"] & x["metriclike"]),
                          F.try_element_at(numerics, F.lit(1))["name"])
     secondary = F.try_element_at(F.filter(numerics, lambda x: x["name"] != primary), F.lit(1))["name"]
-    choice = prof.select("upload_id", "n_rows", "_last_slice", date_col.alias("date_column"), dim.alias("dimension"),
-                         primary.alias("primary_metric"), secondary.alias("secondary_metric"))
+    return prof.select("upload_id", "n_rows", "_last_slice", date_col.alias("date_column"), dim.alias("dimension"),
+                       primary.alias("primary_metric"), secondary.alias("secondary_metric"))
+
+
+MONEY_WORDS = ("revenue", "sales", "profit", "cost", "amount", "price")
+
+
+def value_type(metric: Column) -> Column:
+    """'currency' for a metric whose name speaks of money, else 'number'."""
+    return F.when(metric.rlike("|".join(MONEY_WORDS)), "currency").otherwise("number")
+
+
+def explorer_profile(lines: DataFrame) -> DataFrame:
+    """Default explorer choices per upload: date column, dimension, primary and secondary metric.
+
+    A column is numeric when at least 60% of its rows parse as numbers; a
+    date column is the first whose name mentions date, time, month or year,
+    or that has at least 5 values of which 70% parse as dates. The dimension
+    is the date column, else a region/category/segment/product column,
+    else the first categorical one. The primary metric is a revenue-like
+    column, else the first numeric one; the secondary is the next numeric one.
+    """
+    choice = explorer_choices(lines)
     # Chart for the default view: a line over the date column, a pie for 1-6 distinct
     # values of the dimension, else bars; currency when the metric names money.
     picked = join_upload_facts(lines, choice.select("upload_id", "dimension", "_last_slice"))
@@ -336,10 +349,6 @@ def explorer_profile(lines: DataFrame) -> DataFrame:
         value = F.when(F.col("dimension") == c, trimmed_label(c)).otherwise(value)
     n_values = (picked.select("upload_id", value.alias("_v")).where(F.col("_v").isNotNull()).distinct()
                 .groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_dimension_values")))
-    money_words = ("revenue", "sales", "profit", "cost", "amount", "price")
-    is_money = F.lit(False)
-    for w in money_words:
-        is_money = is_money | F.coalesce(F.col("primary_metric").contains(w), F.lit(False))
     out = choice.join(n_values, "upload_id", "left").fillna(0, ["n_dimension_values"])
     return out.select(
         "upload_id", "n_rows", "date_column", "dimension", "primary_metric", "secondary_metric",
@@ -347,7 +356,7 @@ def explorer_profile(lines: DataFrame) -> DataFrame:
         F.when(F.col("dimension").isNotNull() & (F.col("dimension") == F.col("date_column")), "line")
          .when((F.col("n_dimension_values") >= 1) & (F.col("n_dimension_values") <= 6), "pie")
          .otherwise("bar").alias("chart_type"),
-        F.when(is_money, "currency").otherwise("number").alias("value_type"))
+        value_type(F.col("primary_metric")).alias("value_type"))
 
 
 def trimmed_label(c: str) -> Column:

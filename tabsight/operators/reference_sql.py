@@ -601,3 +601,23 @@ SELECT upload_id, a || ' vs ' || b AS factor,
        CASE WHEN r > 0 THEN 'positive' WHEN r < 0 THEN 'negative' ELSE 'neutral' END AS relationship,
        {round_half_away('abs(r)', 3)} AS strength, r
 FROM ranked WHERE rk <= 5"""
+
+REVENUE_TREND_LINE_SQL = f"""
+WITH {_PERIODS_CTE},
+fit AS (
+  SELECT upload_id, count(*) AS points, regr_slope(revenue, period_ord) AS slope, regr_r2(revenue, period_ord) AS r2,
+         avg(revenue) AS y, avg(period_ord) AS x, max(period_ord) AS last, max(revenue) > min(revenue) AS varies
+  FROM psums GROUP BY 1)
+SELECT m.upload_id, coalesce(points, 0) AS n_periods, CASE WHEN points >= 2 THEN slope END AS slope,
+       CASE WHEN points >= 2 AND varies THEN r2 END AS r2,
+       CASE WHEN points >= 2 THEN [y + slope * (last + h - x) FOR h IN [1, 2, 3, 4]] END AS forecast
+FROM modes m LEFT JOIN fit USING (upload_id)"""
+
+PRODUCT_SCORECARD_SQL = f"""
+WITH {_METRICS_CTE},
+sold AS (SELECT {trim('product')} AS product, sum(sales) AS sales, sum(profit) AS profit, count(*) AS n_sales
+         FROM metrics WHERE NOT {blank('product')} GROUP BY 1),
+reviewed AS ({PRODUCT_SENTIMENT_SUMMARY_SQL})
+SELECT coalesce(s.product, r.product) AS product, coalesce(sales, 0) AS sales, coalesce(profit, 0) AS profit,
+       coalesce(n_sales, 0) AS n_sales, coalesce(r.n_rows, 0) AS n_texts, positive_pct, negative_pct, avg_rating
+FROM sold s FULL JOIN reviewed r ON s.product = r.product"""

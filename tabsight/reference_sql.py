@@ -40,8 +40,10 @@ REFERENCE_SQL: dict[str, str] = {
     "period_trend": operators_sql.PERIOD_TREND_SQL,
     "preview_rows": operators_sql.PREVIEW_ROWS_SQL,
     "product_sentiment_summary": operators_sql.PRODUCT_SENTIMENT_SUMMARY_SQL,
+    "product_scorecard": operators_sql.PRODUCT_SCORECARD_SQL,
     "profit_loss_by_period": operators_sql.PROFIT_LOSS_BY_PERIOD_SQL,
     "regional_performance": operators_sql.REGIONAL_PERFORMANCE_SQL,
+    "revenue_trend_line": operators_sql.REVENUE_TREND_LINE_SQL,
     "revenue_expenses_by_period": operators_sql.REVENUE_EXPENSES_BY_PERIOD_SQL,
     "row_periods": operators_sql.ROW_PERIODS_SQL,
     "sales_by_category": operators_sql.SALES_BY_CATEGORY_SQL,

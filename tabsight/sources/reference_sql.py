@@ -88,7 +88,7 @@ def _fields(body: str) -> str:
 
 
 _RAW_CELLS_CTE = f"""
-recs AS (SELECT DISTINCT upload_id, line_no, body FROM csv_lines),
+recs AS (SELECT DISTINCT upload_id, line_no, regexp_replace(body, '\\r$', '') AS body FROM csv_lines),
 kept AS (SELECT upload_id, line_no, {_fields('body')} AS f FROM recs WHERE NOT ({blank('body')})),
 hdr AS (SELECT upload_id, arg_min(f, line_no) AS header, min(line_no) AS hline FROM kept GROUP BY 1),
 data AS (SELECT k.upload_id, k.line_no, k.f, h.header FROM kept k JOIN hdr h USING (upload_id) WHERE k.line_no > h.hline),

@@ -202,3 +202,69 @@ def test_quantiles_equal_interpolation(spark):
     for g in (1, 2):
         for name, q in qs.items():
             assert got[g][name] == pytest.approx(np.quantile([v for h, v, _ in vals if h == g], q))
+
+
+def test_trend_line_counts_gaps(spark):
+    days = ["2024-01-05", "2024-02-05", "2024-03-05", "2024-04-05", "2024-05-05", "2024-08-05"]
+    df = ledger(spark, [dict(line_id=i, upload_id=1, line_no=i, order_date=d, revenue=str(100 + 10 * m))
+                        for i, (d, m) in enumerate(zip(days, (0, 1, 2, 3, 4, 7)))]
+                + [dict(line_id=99, upload_id=2, line_no=1, order_date="2024-01-05", revenue="5")])
+    got = {r.upload_id: r for r in kpis.revenue_trend_line(df).collect()}
+    assert got[1].n_periods == 6 and got[1].slope == pytest.approx(10) and got[1].r2 == pytest.approx(1)
+    assert got[1].forecast == pytest.approx([180, 190, 200, 210])
+    assert got[2].n_periods == 1 and got[2].slope is None and got[2].forecast is None
+
+
+def test_outliers_are_capped_once_and_listed(spark):
+    from tabsight.operators import outliers
+    cells = ["10", "11", "12", "13", "$1,000", None]
+    df = ledger(spark, [dict(line_id=i, upload_id=1, line_no=i, revenue=c, units="few") for i, c in enumerate(cells)])
+    capped = outliers.cap_outliers(df)
+    by_id = {r.line_id: r for r in capped.collect()}
+    assert len(by_id) == 6 and by_id[4].revenue == 16.0 and by_id[0].revenue == 10.0 and by_id[5].revenue is None
+    assert by_id[0].units is None and by_id[0].units_text == "few"
+    assert [tuple(r) for r in outliers.list_outliers(capped).collect()] == [(4, 1, "revenue", 1000.0, 8.0, 16.0, 16.0)]
+
+
+def test_explorer_view_filters_then_groups(spark):
+    df = ledger(spark, [dict(line_id=i, upload_id=1, line_no=i, region=g, product=p, revenue=r, cost="1")
+                        for i, (g, p, r) in enumerate([("North", "a", "5"), (" North", "b", "7"), ("South", "a", "90"),
+                                                       ("North", None, "1"), ("North", "a", "3")])])
+    got = [(r.key, r.rank, r.primary, r.secondary, r.chart, r.value_type)
+           for r in explore.explorer_view(df).orderBy("rank").collect()]
+    assert got == [("a", 1, 8.0, 2.0, "pie", "currency"), ("b", 2, 7.0, 1.0, "pie", "currency"),
+                   ("Unknown", 3, 1.0, 1.0, "pie", "currency")]
+
+
+def test_cleaned_report_uses_only_clean_rows(spark):
+    from tabsight.plans.cleaned_reports import report_cleaned_ledgers
+    rows = [dict(line_id=i, upload_id=1, line_no=i, region="North", cost=str(i), units="2") for i in range(1, 10)]
+    rows += [dict(line_id=20, upload_id=1, line_no=20, region="South", cost="junk", units="2"),
+             dict(line_id=21, upload_id=1, line_no=21, region="North", cost="9", units="2")]
+    df = ledger(spark, rows)
+    r = report_cleaned_ledgers(df, clean.clean_uploads(df)).collect()[0]
+    assert (r.status, r.n_clean, r.revenue, r.expenses, r.orders) == ("ok", 9, 45.0, 45.0, 18.0)
+    assert r.top_region == "North" and r.top_product is None and len(r.forecast) == 5
+
+
+def test_product_segments_separate_groups(spark):
+    from tabsight.operators.products import segment_products
+    sizes = {"rare": (1, "10", "9"), "often": (40, "10", "9"), "dear": (1, "90000", "9"), "thin": (1, "10", "-9")}
+    rows = [dict(upload_id=1, product=f"{kind}{k}", revenue=rev, profit=p)
+            for kind, (n, rev, p) in sizes.items() for k in range(3) for _ in range(n)]
+    df = ledger(spark, [dict(r, line_id=i, line_no=i) for i, r in enumerate(rows)])
+    got = {r["product"]: r.segment for r in segment_products(df).collect()}
+    assert len(got) == 12 and len({got[f"{kind}0"] for kind in sizes}) == 4
+    assert all(got[f"{kind}{k}"] == got[f"{kind}0"] for kind in sizes for k in range(3))
+    assert segment_products(df.limit(0)).count() == 0
+
+
+def test_rows_meet_facts_of_their_upload_in_slices(spark):
+    df = ledger(spark, [dict(line_id=1, upload_id=1, line_no=1, revenue="1")])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = profile.unclean_rows(df)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin [upload_id" in plan and "_slice" in plan
