@@ -86,6 +86,17 @@ def number_or_zero(c: str | Column) -> Column:
     return F.coalesce(parse_number(c), F.lit(0.0))
 
 
+def plain_number(value: Column) -> Column:
+    """A DOUBLE as decimal text without an exponent: 1.2E7 -> '12000000', 0.5 -> '0.5'.
+
+    Numbers that 38 digits can't hold, or that are too small for 12 decimals, keep their exponent.
+    """
+    exact = value.try_cast("decimal(38,12)")
+    digits = F.regexp_replace(exact.cast("string"), r"\.?0+$", "")
+    zero = F.when(value == 0, F.lit("0"))
+    return F.coalesce(zero, F.when(exact.cast("double") == value, digits), value.cast("string"))
+
+
 def _try_date(text: Column, fmt: str) -> Column:
     return F.call_function("try_to_date", text, F.lit(fmt))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabsight.operators import (clean, explore, feedback_figures, findings, kpis, ml, outliers, periods, products, profile,
                                 stats, text)
-from tabsight.plans import cleaned_reports, reports
+from tabsight.plans import cleaned_reports, reports, sales_records
 from tabsight.session import scratch_path
 from tabsight.sources import csv_records, csv_sink, requests
 from tabsight.streaming import incremental
@@ -427,3 +427,10 @@ def clean_and_report_ledgers(spark, base):
     lines = _lines(spark, base)
     cleaned = _written(clean.clean_uploads(lines), spark, "cleaned_ledger")
     return _written(cleaned_reports.report_cleaned_ledgers(lines, cleaned), spark, "cleaned_reports")
+
+
+def unify_sales_records(spark, base):
+    """Write one sales table from the ledger uploads of all formats."""
+    unified = sales_records.unify_sales_records(read_table(spark, base, "uploads"), _lines(spark, base),
+                                                read_table(spark, base, "csv_lines"), read_table(spark, base, "api_requests"))
+    return _written(unified, spark, "sales_records")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.functions.cells import normalize_ws, parse_date, parse_number, trim_ws
+from tabsight.functions.cells import normalize_ws, parse_date, parse_number, plain_number, trim_ws
 from tabsight.operators.profile import (column_profile, exact_quantiles, infer_column_types, row_is_valid,
                                         with_upload_types)
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS, LEDGER_NUMERIC_CANDIDATES, LEDGER_VALUE_COLUMNS
@@ -167,7 +167,7 @@ def clean_uploads(lines: DataFrame) -> DataFrame:
     """Cleaned ledger rows, one per surviving line.
 
     Steps per upload: infer column types; drop rows with a present cell
-    failing its type; coerce numbers (as text of the DOUBLE) and dates
+    failing its type; coerce numbers (to plain decimal text) and dates
     ('yyyy-MM-dd'); trim labels; fill numeric gaps with the exact median and
     the others with the mode; then keep the first of rows that became equal.
     Fill values come from the valid rows before de-duplication.
@@ -177,8 +177,7 @@ def clean_uploads(lines: DataFrame) -> DataFrame:
 
 
 def _clean_valid(valid: DataFrame) -> DataFrame:
-    fills = (median_fills(valid).withColumn("fill", F.col("fill_value").cast("string"))
-             .select("upload_id", "column_name", "fill")
+    fills = (median_fills(valid).select("upload_id", "column_name", plain_number(F.col("fill_value")).alias("fill"))
              .unionByName(mode_fills(valid).select("upload_id", "column_name", F.col("fill_value").alias("fill"))))
     fill_wide = fills.groupBy("upload_id").agg(*[
         F.max(F.when(F.col("column_name") == c, F.col("fill"))).alias(f"fill_{c}") for c in LEDGER_VALUE_COLUMNS])
@@ -186,7 +185,7 @@ def _clean_valid(valid: DataFrame) -> DataFrame:
     outs, imputed = [], []
     for c in LEDGER_VALUE_COLUMNS:
         typ = F.col(f"type_{c}")
-        value = (F.when(typ == "numeric", F.col(f"_nv_{c}").cast("string"))
+        value = (F.when(typ == "numeric", plain_number(F.col(f"_nv_{c}")))
                  .when(typ == "date", F.date_format(F.col(f"_dv_{c}"), "yyyy-MM-dd"))
                  .otherwise(F.when(F.col(f"_p_{c}"), trim_ws(c))))
         gap = F.col(f"has_{c}") & ~F.col(f"_p_{c}")

@@ -25,7 +25,7 @@ FORECAST_HORIZON = 5
 METRICS = ["revenue", "profit", "loss", "orders"]
 
 
-def _metric_columns() -> dict[str, Column]:
+def metric_columns() -> dict[str, Column]:
     rev = number_or_zero("revenue")
     exp = number_or_zero("cost")
     loss_cell = number_or_zero("loss")
@@ -41,7 +41,7 @@ def financial_metrics(lines: DataFrame) -> DataFrame:
     """Revenue, expenses, profit, loss, sales and orders of every ledger row."""
     flags = lines.groupBy("upload_id").agg((F.count("profit") > 0).alias("_has_profit"),
                                            (F.count("loss") > 0).alias("_has_loss"), last_slice())
-    return join_upload_facts(lines, flags).withColumns(_metric_columns()).select(
+    return join_upload_facts(lines, flags).withColumns(metric_columns()).select(
         "line_id", "upload_id", *SUMMED)
 
 
