@@ -68,13 +68,28 @@ def draw_chances(weights: np.ndarray, factors: np.ndarray, share: float) -> np.n
         full |= more
 
 
+def with_other(listed: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The listed labels' shares, and one for all other labels, whose weight is the last one held.
+
+    The others get what the listed shares leave of 1. If that is nothing, they
+    keep the share that they have, and the listed ones share the rest.
+    """
+    left = 1 - listed.sum()
+    if left > 1e-9 or not held.sum():
+        return np.append(listed, max(0.0, left))
+    kept = held[-1] / held.sum()
+    present = listed[held[:-1] > 0].sum()
+    return np.append(listed * ((1 - kept) / present if present else 0.0), kept)
+
+
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: float = 0.5, tokens: Column | None = None,
         seed: int = 42, text_column: str = "text") -> DataFrame:
     """``docs`` with the probability that calibrated sampling gives each one, and whether it is drawn.
 
     ``targets`` has the wanted share of tokens by label for each column it
-    names; labels that it does not list count as ``other``, with what the listed
-    shares leave of 1. One aggregation adds up the tokens of each combination of
+    names; labels that it does not list count as ``other``. Unless that is listed
+    too, it gets what the listed shares leave of 1, or if they leave nothing, the
+    share that it has in ``docs``, so no label is shut out unasked. One aggregation adds up the tokens of each combination of
     listed labels, the only thing that reaches the driver: its size depends on
     ``targets``, not on the input. Raking then finds one factor for each label. A
     document's probability is the product of its factors, scaled so that
@@ -97,10 +112,10 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: floa
             *(f"at_{n}" for n in range(len(at)))).agg(F.sum("n_tokens")).collect():
         table[tuple(cell)] = weight
     wanted = []
-    for column, listed in labels.items():
-        shares = [targets[column].get(label, 0.0) for label in listed]
-        shares[-1] = targets[column].get(OTHER, max(0.0, 1 - sum(shares)))
-        wanted.append(np.array(shares, float))
+    for axis, (column, listed) in enumerate(labels.items()):
+        shares = np.array([targets[column].get(label, 0.0) for label in listed], float)
+        held = table.sum(axis=tuple(a for a in range(table.ndim) if a != axis))
+        wanted.append(shares if OTHER in targets[column] else with_other(shares[:-1], held))
     factors = rake(table, wanted)
     product = np.ones_like(table)
     for axis, factor in enumerate(factors):

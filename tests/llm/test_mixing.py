@@ -37,6 +37,17 @@ def test_mix(spark):
     assert mixing.mix(docs.limit(0), {"source": {"a": 1.0}}).count() == 0
 
 
+def test_unlisted_labels_keep_their_share(spark):
+    sources = ["a"] * 5 + ["b"] * 3 + ["new", None]
+    docs = spark.createDataFrame([(i, sources[i % 10], "word " * 20) for i in range(4000)], "doc_id long, source string, text string")
+    mixed = mixing.mix(docs, {"source": {"a": 0.5, "b": 0.5}}, share=0.5)
+    drawn = {r[0]: r[1] for r in mixed.where("drawn").groupBy("source").count().collect()}
+    total = sum(drawn.values())
+    assert abs((drawn["new"] + drawn[None]) / total - 0.2) < 0.04 and min(drawn["new"], drawn[None]) > 100
+    assert abs(drawn["a"] / total - 0.4) < 0.04 and abs(drawn["b"] / total - 0.4) < 0.04
+    assert mixing.mix(docs, {"source": {"a": 0.5, "b": 0.5, "other": 0.0}}).where("drawn and source is null").count() == 0
+
+
 def test_topics(spark):
     texts = ["Licensed software: the API server", "the court and the law", "nothing", "", None]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.topic_of(F.col("text"))).collect()
