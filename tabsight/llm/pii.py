@@ -140,7 +140,11 @@ def source_span(segments, start: int, end: int) -> tuple[int, int]:
 
 
 def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Plain spans, and those found only once disguises are undone; both by kind, then position."""
+    """Plain spans, and those found only once disguises are undone; both by kind, then position.
+
+    A disguised identifier often has a plain fragment, so a hidden span may
+    overlap plain ones. It is left out only if a plain one of its kind covers it.
+    """
     plain = plain_spans(text)
     hidden = []
     if changed := normalised(text):
@@ -150,8 +154,8 @@ def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
         for kind, start, end in plain_spans(changed[0]):
             start, end = source_span(changed[1], start, end)
             spans = taken[kind]
-            at = bisect_right(spans, (end, -1))  # spans of a kind are in order and don't overlap
-            if at == 0 or spans[at - 1][1] <= start:
+            at = bisect_right(spans, (start, len(text)))  # spans of a kind are in order and don't overlap
+            if at == 0 or spans[at - 1][1] < end:
                 hidden.append((kind, start, end))
     order = lambda span: (KINDS.index(span[0]), span[1])
     return sorted(plain, key=order), sorted(hidden, key=order)

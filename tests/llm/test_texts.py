@@ -98,6 +98,8 @@ def test_plain_identifiers_equal_their_patterns():
     ("write to john (at) example (dot) com now", [("email", "john (at) example (dot) com")]),
     ("é john.doe at example dot com", [("email", "john.doe at example dot com")]),
     ("jоhn@exаmple.com", [("email", "jоhn@exаmple.com")]),
+    ("to jоhn@example.com", [("email", "jоhn@example.com")]), ("john dot doe@example.com", [("email", "john dot doe@example.com")]),
+    ("+49 170 123456 seven eight nine zero", [("phone", "+49 170 123456 seven eight nine zero")]),
     ("call plus one five five five one two three four five six seven today", [("phone", "plus one five five five one two three four five six seven")]),
     ("one nine two dot one six eight dot one dot one", [("ip", "one nine two dot one six eight dot one dot one")]),
     ("look at example.com, or meet at noon. dot com is dead", []), ("un deux trois", []), ("john@example.com", [])])
