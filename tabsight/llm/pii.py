@@ -38,13 +38,17 @@ SPELLED_DIGITS = {
 }
 _DIGIT = "(?:" + "|".join(sorted(SPELLED_DIGITS, key=len, reverse=True)) + ")"
 _SIGN = r"(?:plus|dot|point|punkt|punto|dash|minus|hyphen)"
-# A run that holds at least four spelled digits, with signs, digits and short gaps between.
-_SPELLED = re.compile(rf"(?<!\w)(?:{_SIGN}[\s,-]+)?{_DIGIT}(?:[\s,.-]+(?:{_DIGIT}|{_SIGN}|[0-9]+)(?!\w)){{3,}}", re.I)
-# What a text in lower case must match to hold such a run.
-_SPELLED_HINT = re.compile(rf"[\s,.-]{_DIGIT}(?!\w)")
-_SPELLED_WORD = re.compile(r"[^\W\d_]+|[\s,]+")
+_GAP = r"[\s,.()-]"
+# A run of spelled digits, written-out signs and plain numbers, at least two of them; what belongs to an address's name is left alone.
+_ITEM = rf"(?:[0-9]++|{_DIGIT}|{_SIGN})(?!\w|[\w.%+-]{{0,64}}+@)"
+_SPELLED = re.compile(rf"(?<!\w){_ITEM}(?:{_GAP}++{_ITEM})++", re.I)
+# What a text in lower case must match to hold such a run with a word in it.
+_SPELLED_HINT = re.compile(rf"(?:[0-9]|(?<!\w)(?:{_DIGIT}|{_SIGN})){_GAP}++(?:{_DIGIT}|{_SIGN})(?!\w)|(?<!\w)(?:{_DIGIT}|{_SIGN}){_GAP}++[0-9]")
+_SPELLED_PART = re.compile(r"[^\W\d_]+|[0-9]+|[\s,]+")
 _SIGNS = {"plus": "+", "dot": ".", "point": ".", "punkt": ".", "punto": ".", "dash": "-", "minus": "-", "hyphen": "-"}
 
+# Signs in brackets, written out or not, between any two words or numbers.
+_BRACKETED = re.compile(r"(?<=\w)\s*+[\[({<]\s*+(?:(@|at|arroba)|\.|dot|punkt|punto|point)\s*+[\])}>]\s*+(?=\w)", re.I)
 # Written-out signs in addresses: in brackets anywhere, or bare between words where the dot is written out too.
 _AT = r"\s*[\[({<]\s*(?:at|arroba)\s*[\])}>]\s*"
 _DOT = r"\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*"
@@ -88,22 +92,41 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def normalised(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]] | None:
+def _is_number(part: str) -> bool:
+    return len(part) > 1 and part.isdigit()
+
+
+def normalised(text: str, joined: bool = False) -> tuple[str, list[int], list[tuple[int, int, bool]]] | None:
     """The text with disguises undone, and a map back, or nothing if there are none.
 
     The map is a list of segment starts in the new text and, for each, its
-    span in the source and whether it was copied as it is. Three transducers
-    run one after another; each works on what the one before it wrote.
+    span in the source and whether it was copied as it is. The transducers run
+    one after another; each works on what the one before it wrote. Single
+    digits are put together to numbers; with ``joined``, longer numbers behind a
+    spelled digit are too, as in "one 92 dot one 68".
     """
     def undo_letters(source):
         for m in _LOOKALIKE.finditer(source):
             yield m.start(), m.end(), LOOKALIKES[m[0]]
 
+    def undo_brackets(source):
+        for m in _BRACKETED.finditer(source):
+            yield m.start(), m.end(), "@" if m[1] else "."
+
     def undo_digits(source):
         for run in _SPELLED.finditer(source) if _SPELLED_HINT.search(source.lower()) else ():
-            for m in _SPELLED_WORD.finditer(source, *run.span()):
-                word = m[0].lower()
-                yield m.start(), m.end(), SPELLED_DIGITS.get(word) or _SIGNS.get(word) or ("" if not word.strip(" \t\n,") else m[0])
+            parts = [(m.start(), m.end(), m[0].lower()) for m in _SPELLED_PART.finditer(source, *run.span())]
+            spelled = False
+            for i, (start, end, part) in enumerate(parts):
+                if part in SPELLED_DIGITS or part in _SIGNS:
+                    spelled = spelled or part in SPELLED_DIGITS
+                    yield start, end, SPELLED_DIGITS.get(part) or _SIGNS[part]
+                elif not part.isdigit() and 0 < i < len(parts) - 1:
+                    before, after = parts[i - 1][2], parts[i + 1][2]
+                    if before in _SIGNS or after in _SIGNS or spelled and (joined or not (_is_number(before) or _is_number(after))):
+                        yield start, end, ""
+                    elif before in SPELLED_DIGITS or after in SPELLED_DIGITS:
+                        yield start, end, " "
 
     def undo_signs(source):
         if _WRITTEN_HINT.search(source.lower()):
@@ -112,7 +135,7 @@ def normalised(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]
                     yield m.start(), m.end(), "@" if m[1] else "."
 
     segments = None
-    for undo in (undo_letters, undo_digits, undo_signs):
+    for undo in (undo_letters, undo_brackets, undo_digits, undo_signs):
         edits = list(undo(text))
         if edits:
             written, made, at = [], [], 0
@@ -146,17 +169,22 @@ def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
     overlap plain ones. It is left out only if a plain one of its kind covers it.
     """
     plain = plain_spans(text)
-    hidden = []
+    hidden: list[tuple[str, int, int]] = []
     if changed := normalised(text):
+        readings = [changed]
+        if (other := normalised(text, joined=True))[0] != changed[0]:
+            readings.append(other)
         taken: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
         for kind, start, end in plain:
             taken[kind].append((start, end))
-        for kind, start, end in plain_spans(changed[0]):
-            start, end = source_span(changed[1], start, end)
+        mapped = {(kind, *source_span(segments, start, end)) for new, segments in readings for kind, start, end in plain_spans(new)}
+        reach = dict.fromkeys(KINDS, 0)
+        for kind, start, end in sorted(mapped, key=lambda span: (span[1], -span[2])):
             spans = taken[kind]
             at = bisect_right(spans, (start, len(text)))  # spans of a kind are in order and don't overlap
-            if at == 0 or spans[at - 1][1] < end:
+            if end > reach[kind] and (at == 0 or spans[at - 1][1] < end):
                 hidden.append((kind, start, end))
+                reach[kind] = end
     order = lambda span: (KINDS.index(span[0]), span[1])
     return sorted(plain, key=order), sorted(hidden, key=order)
 

@@ -100,6 +100,13 @@ def test_plain_identifiers_equal_their_patterns():
     ("jоhn@exаmple.com", [("email", "jоhn@exаmple.com")]),
     ("to jоhn@example.com", [("email", "jоhn@example.com")]), ("john dot doe@example.com", [("email", "john dot doe@example.com")]),
     ("+49 170 123456 seven eight nine zero", [("phone", "+49 170 123456 seven eight nine zero")]),
+    ("at 192 dot 168 dot 1 dot 10.", [("ip", "192 dot 168 dot 1 dot 10")]), ("192[.]168[.]1[.]10", [("ip", "192[.]168[.]1[.]10")]),
+    ("host 2 one nine two dot 168 dot one dot 10", [("ip", "one nine two dot 168 dot one dot 10")]),
+    ("one 92 dot one 68 dot one dot one", [("ip", "one 92 dot one 68 dot one dot one")]),
+    ("john@example[.]com", [("email", "john@example[.]com")]), ("john[@]example.com", [("email", "john[@]example.com")]),
+    ("+1 555 010 two three", [("phone", "+1 555 010 two three")]), ("plus 49 170 1234567", [("phone", "plus 49 170 1234567")]),
+    ("4111 1111 1111 one one one one", [("card", "4111 1111 1111 one one one one")]),
+    ("plus 1,000,000,000 more", []), ("the two one@example.com", []), ("5 dot 3 or two 1", []),
     ("call plus one five five five one two three four five six seven today", [("phone", "plus one five five five one two three four five six seven")]),
     ("one nine two dot one six eight dot one dot one", [("ip", "one nine two dot one six eight dot one dot one")]),
     ("look at example.com, or meet at noon. dot com is dead", []), ("un deux trois", []), ("john@example.com", [])])
