@@ -28,25 +28,46 @@ def topic_of(text: Column, topics: Mapping[str, Iterable[str]] = TOPIC_WORDS) ->
     return F.array_max(F.array(*hits, F.struct(F.lit(0).alias("n"), F.lit(1).alias("i"), F.lit(OTHER).alias("topic"))))["topic"]
 
 
-def rake(weights: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-6, rounds: int = 1000) -> list[np.ndarray]:
+def within(targets: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """The targets with none above its limit; the others make up for those in proportion."""
+    full = np.zeros(len(targets), bool)
+    while True:
+        open_target = targets[~full].sum()
+        scale = max(0.0, 1 - most[full].sum()) / open_target if open_target else 0.0
+        more = ~full & (targets * scale > most)
+        if not more.any():
+            return np.where(full, most, targets * scale)
+        full |= more
+
+
+def rake(weights: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-6, rounds: int = 1000,
+         share: float = 0.0) -> list[np.ndarray]:
     """Factors along each axis that bring the table's marginal sums to the targets, by iterative proportional fitting.
 
     Targets are shares; labels without any weight are left out and the rest scaled up.
+    With ``share``, the sums are those of a draw of that share of the weight, in
+    which no cell gives more than it has: factors beyond that count as far as the
+    cell reaches, and labels with too little for their target give all they have.
     """
     axes = range(weights.ndim)
     sums = [weights.sum(axis=tuple(a for a in axes if a != axis)) for axis in axes]
     targets = [np.where(s > 0, t, 0) for s, t in zip(sums, targets)]
     targets = [t / t.sum() if t.sum() else t for t in targets]
+    most = weights / (share * weights.sum()) if share and weights.any() else np.inf
+    if share and weights.any():
+        targets = [within(t, s / (share * weights.sum())) for t, s in zip(targets, sums)]
     factors = [np.ones(len(t)) for t in targets]
+    factors[0] /= weights.sum() or 1.0  # below every limit, as factors beyond one only come down slowly
     for _ in range(rounds):
         furthest = 0.0
         for axis in axes:
             scaled = weights
             for a, factor in enumerate(factors):
                 scaled = scaled * factor.reshape([-1 if b == a else 1 for b in axes])
-            now = scaled.sum(axis=tuple(a for a in axes if a != axis))
+            now = np.minimum(scaled, most).sum(axis=tuple(a for a in axes if a != axis))
             change = np.divide(targets[axis], now, out=np.ones_like(now), where=now > 0)
-            factors[axis] = factors[axis] * change
+            # Targets that contradict each other drive factors apart without end.
+            factors[axis] = np.where(targets[axis] > 0, np.clip(factors[axis] * change, 1e-90, 1e90), 0)
             furthest = max(furthest, np.abs(change[targets[axis] > 0] - 1).max(initial=0))
         if furthest < tolerance:
             break
@@ -68,6 +89,43 @@ def draw_chances(weights: np.ndarray, factors: np.ndarray, share: float) -> np.n
         full |= more
 
 
+def fit_draw(weights: np.ndarray, targets: list[np.ndarray], share: float) -> np.ndarray:
+    """The chance of each cell in a draw of ``share`` of the weight that comes as close to the targets as it can."""
+    product = np.ones_like(weights)
+    for axis, factor in enumerate(rake(weights, targets, 1e-4, share=share)):
+        product *= factor.reshape([-1 if a == axis else 1 for a in range(weights.ndim)])
+    chances = draw_chances(weights, product, share)
+    return np.where(chances > 0.9999, 1.0, chances)  # raking only comes near the factors of cells taken whole
+
+
+def largest_share(weights: np.ndarray, targets: list[np.ndarray], least: float = 0.1, tolerance: float = 0.005) -> float:
+    """The largest share of the weight that can be drawn with the target shares, to within ``tolerance`` of each.
+
+    Labels that would hold the draw below ``least`` of the weight are scarce: they
+    are taken whole, and the shares hold among the others. Targets that
+    contradict each other are missed by no more than in a draw of ``least``.
+    """
+    if not weights.any():
+        return 1.0
+    others = [tuple(a for a in range(weights.ndim) if a != axis) for axis in range(weights.ndim)]
+    judged = [(target > 0) & (weights.sum(axis=rest) >= least * target / target.sum() * weights.sum()) & (weights.sum(axis=rest) > 0)
+              for target, rest in zip(targets, others)]
+
+    def miss(share: float) -> float:
+        drawn = weights * fit_draw(weights, targets, share)
+        ratios = [drawn.sum(axis=rest)[of] / target[of] for target, rest, of in zip(targets, others, judged) if of.any()]
+        return max((1 - r.min() / r.max() for r in ratios), default=0.0)
+
+    allowed = miss(least) + tolerance
+    if miss(1.0) <= allowed:
+        return 1.0
+    low, high = least, 1.0
+    while high - low > 0.001:
+        middle = (low + high) / 2
+        low, high = (middle, high) if miss(middle) <= allowed else (low, middle)
+    return low
+
+
 def with_other(listed: np.ndarray, held: np.ndarray) -> np.ndarray:
     """The listed labels' shares, and one for all other labels, whose weight is the last one held.
 
@@ -82,7 +140,7 @@ def with_other(listed: np.ndarray, held: np.ndarray) -> np.ndarray:
     return np.append(listed * ((1 - kept) / present if present else 0.0), kept)
 
 
-def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: float = 0.5, tokens: Column | None = None,
+def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: float | None = None, tokens: Column | None = None,
         seed: int = 42, text_column: str = "text") -> DataFrame:
     """``docs`` with the probability that calibrated sampling gives each one, and whether it is drawn.
 
@@ -92,10 +150,11 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: floa
     share that it has in ``docs``, so no label is shut out unasked. One aggregation adds up the tokens of each combination of
     listed labels, the only thing that reaches the driver: its size depends on
     ``targets``, not on the input. Raking then finds one factor for each label. A
-    document's probability is the product of its factors, scaled so that
-    ``share`` of all tokens is drawn on average. Nothing is repeated: labels with
-    too little text for their share are taken whole, and the others, among
-    which the shares hold, make up for them.
+    document's probability is the product of its factors, 1 at most, so that
+    ``share`` of all tokens is drawn on average; by default the largest share at
+    which the targets hold. Nothing is repeated: labels with far too little text
+    for their share are taken whole, and the others, among which the shares
+    hold, make up for them.
 
     ``tokens`` is a document's weight, a quarter of its UTF-8 bytes by default.
     The draw depends on ``seed`` and the row's values alone, so a repeated task
@@ -116,11 +175,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], share: floa
         shares = np.array([targets[column].get(label, 0.0) for label in listed], float)
         held = table.sum(axis=tuple(a for a in range(table.ndim) if a != axis))
         wanted.append(shares if OTHER in targets[column] else with_other(shares[:-1], held))
-    factors = rake(table, wanted)
-    product = np.ones_like(table)
-    for axis, factor in enumerate(factors):
-        product *= factor.reshape([-1 if a == axis else 1 for a in range(table.ndim)])
-    chances = draw_chances(table, product, share)
+    chances = fit_draw(table, wanted, largest_share(table, wanted) if share is None else share)
     place = F.lit(0)
     for (column, listed), i in zip(labels.items(), at.values()):
         place = place * len(listed) + i

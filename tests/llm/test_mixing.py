@@ -23,6 +23,30 @@ def test_scarce_labels_are_taken_whole():
     assert np.isclose((chances * [1, 500, 499]).sum(), 500)
 
 
+def test_as_much_is_drawn_as_the_targets_allow():
+    even = np.array([0.5, 0.5])
+    assert mixing.largest_share(np.array([[30.0, 20.0], [20.0, 30.0]]), [even, even]) == 1
+    assert np.isclose(mixing.largest_share(np.array([800.0, 200.0]), [even]), 0.4, atol=0.005)
+    # The third label has next to nothing: it is taken whole and doesn't hold the others back.
+    scarce, targets = np.array([600.0, 399.0, 1.0]), np.array([0.4, 0.4, 0.2])
+    share = mixing.largest_share(scarce, [targets])
+    assert np.isclose(share, 0.799, atol=0.005)
+    assert np.allclose(scarce * mixing.fit_draw(scarce, [targets], share), [399, 399, 1], atol=4)
+    # All of the first source is in one language, so these targets contradict each other.
+    assert mixing.largest_share(np.array([[500.0, 0.0], [0.0, 500.0]]), [even, np.array([0.9, 0.1])]) >= 0.1
+
+
+def test_targets_hold_where_cells_run_out():
+    table = np.random.default_rng(8).pareto(1.0, (6, 4, 2))
+    targets = [table.sum(axis=(1, 2)) ** 0.8, table.sum(axis=(0, 2)) ** 0.8, np.array([0.5, 0.5])]
+    targets = [t / t.sum() for t in targets]
+    share = mixing.largest_share(table, targets)
+    drawn = table * mixing.fit_draw(table, targets, share)
+    assert (drawn <= table * (1 + 1e-9)).all() and np.isclose(drawn.sum(), share * table.sum(), rtol=1e-3)
+    for axis, target in enumerate(targets):
+        assert np.allclose(drawn.sum(axis=tuple({0, 1, 2} - {axis})) / drawn.sum(), target, rtol=0.01)
+
+
 def test_mix(spark):
     rows = [(i, "a" if i % 10 < 7 else "b" if i % 10 < 9 else None, "en" if i % 3 else "de", "word " * 20) for i in range(6000)]
     rows += [(7000, "rare", "en", "x" * 100), (7001, "a", None, None)]
