@@ -29,9 +29,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that repeat an id and text, such as redelivered ones, one stays. Rows
+    without an id are documents by their text and come after those with one: they
+    stay unless their group has another document.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2 ** 62)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = simhash.near_duplicates(keyed, shingle_words=4, max_bits=4, id_column="_key")
+    kept = keyed.join(groups.where("component_id = _key").select("_key"), "_key", "left_semi")
+    return kept.dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

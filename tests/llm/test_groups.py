@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tabsight.llm import line_dedup, shared, simhash, vector_join
 
 
@@ -26,6 +27,15 @@ def plain_fingerprint(text, size):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_one_document_of_each_group_stays(spark):
+    random.seed(9)
+    a, b, c, d = (" ".join(random.choices([f"w{i}" for i in range(500)], k=60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, c), (None, d), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (3, c), (None, d), (4, None)], key=str)
+
+
 def test_linked_groups(spark):
     random.seed(5)
     pairs = [(random.randrange(300), random.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(1000, 1040)]
