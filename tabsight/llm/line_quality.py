@@ -34,6 +34,7 @@ class LineRules:
     max_shouted_words: float = 0.5  # share of a line's words written in capitals
     menu_marks: int = 2             # separators that make a line a menu
     long_line_words: int = 8        # a line of so many words is prose even without a mark at its end
+    boilerplate_words: int = 40     # a line with a phrase of page furniture for every so many words, or in fewer, is boilerplate
     min_letters: float = 0.5        # share of letters among a line's characters in words
     min_kept: float = 0.6           # share of its characters in words that a document has to keep
 
@@ -51,10 +52,9 @@ def line_passes(line: str, words: list[str], rules: LineRules) -> bool:
         return False
     if len(line) - len(NO_LETTER.findall(line)) < rules.min_letters * sum(map(len, words)):
         return False
-    if len(words) <= 40:
-        small = line.lower()
-        return not any(phrase in small for phrase in BOILERPLATE)
-    return True
+    small = line.lower()
+    phrases = sum(map(small.count, BOILERPLATE))
+    return not phrases or phrases * rules.boilerplate_words < len(words)
 
 
 def words_in_repeats(words: list[str], window: int = 5) -> int:

@@ -123,6 +123,15 @@ def test_repeated_words_equal_brute_force():
         assert line_quality.words_in_repeats(words) == len(covered)
 
 
+def test_boilerplate_in_lines_of_any_length():
+    notice = "We use cookies to run this site, and our partners set cookies to measure how it is used by all of you. " * 3 + "Read more in our privacy policy."
+    story = "The baker put a cookie on the table and went out to look for the cat, which had not come home that night. " + "It was cold and dark. " * 12
+    rules = line_quality.LineRules()
+    assert len(notice.split()) > 40 and not line_quality.line_passes(notice, notice.split(), rules)
+    assert len(story.split()) > 40 and line_quality.line_passes(story, story.split(), rules)
+    assert not line_quality.line_passes(story, story.split(), line_quality.LineRules(boilerplate_words=100))
+
+
 def test_clean_documents(spark):
     prose = "This is a plain sentence with enough words to read.\nIt has a second line, too, which ends well."
     texts = [prose, "Home | News | Shop | About\n" * 3 + prose.split("\n")[0], "BUY!! NOW!! " * 10, "few words", None, prose + "\nAccept all cookies to go on.\n" + prose.split("\n")[0]]
