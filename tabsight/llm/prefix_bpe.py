@@ -7,6 +7,7 @@ import hashlib
 from bisect import bisect_left
 from functools import lru_cache
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -14,8 +15,10 @@ from tabsight.llm.shared import map_texts
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces of text whose ids a Python worker keeps at most before it starts anew.
-CACHED_PIECES = 800_000
+# Pieces of text whose ids a Python worker keeps at most before it starts anew; about 50 MB.
+CACHED_PIECES = 200_000
+# Pairs of neighbouring tokens whose validity it keeps; about 80 MB.
+CACHED_PAIRS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,7 +54,7 @@ class PrefixEncoder:
     def _valid(self, before: bytes, token: bytes) -> bool:
         pair = before, token
         if pair not in self.follows:
-            if len(self.follows) > 2 * CACHED_PIECES:
+            if len(self.follows) >= CACHED_PAIRS:
                 self.follows.clear()
             self.follows[pair] = self._merge(before + token) == [x for x in pair if x]
         return self.follows[pair]
@@ -165,7 +168,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "t
         encoder = worker_encoder(frozenset(shared.value.items()))
 
         def encode(text: str) -> tuple:
-            ids = encoder.encode(text)
+            ids = np.array(encoder.encode(text), np.int32)
             return ids, len(ids)
         return encode
 

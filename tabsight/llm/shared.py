@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.session import checkpoint_root, scratch_path
 
 ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
                "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
+# Characters of text whose results a Python worker holds at a time, the last text aside.
+OUT_CHARS = 2 ** 21
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -22,13 +24,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_texts(docs: DataFrame, text_column: str, build: Callable[[], Callable[[str], tuple]], fields: dict[str, str],
-              keep: list[str]) -> DataFrame:
+def map_texts(docs: DataFrame, text_column: str, build: Callable[[], Callable[..., tuple]], fields: dict[str, str],
+              keep: list[str], given: tuple[Column, ...] = ()) -> DataFrame:
     """The columns in ``keep`` and what a function finds in each text; a null text counts as empty.
 
     ``build`` runs once in each task and returns the function, so models and
-    vocabularies load on the executor. ``fields`` names the function's results
-    and their types, in order; they replace kept columns of the same names.
+    vocabularies load on the executor. The function gets the text and the values
+    of the expressions in ``given``. ``fields`` names its results and their types,
+    in order; they replace kept columns of the same names. Results leave the
+    worker as soon as they come from ``OUT_CHARS`` characters of text.
     """
     keep = [column for column in keep if column not in fields]
     types = [ARROW_TYPES[kind] for kind in fields.values()]
@@ -36,14 +40,21 @@ def map_texts(docs: DataFrame, text_column: str, build: Callable[[], Callable[[s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = build()
         for batch in batches:
-            *kept, texts = batch.columns
-            rows = [measure(text.as_py() or "") for text in texts]
-            found = zip(*rows) if rows else [[] for _ in types]
-            yield pa.RecordBatch.from_arrays([*kept, *(pa.array(values, kind) for values, kind in zip(found, types))], [*keep, *fields])
+            kept, (texts, *values) = batch.columns[:len(keep)], batch.columns[len(keep):]
+            start, chars, rows = 0, 0, []
+            for at, text in enumerate(texts, 1):
+                text = text.as_py() or ""
+                rows.append(measure(text, *(column[at - 1].as_py() for column in values)))
+                chars += len(text)
+                if chars >= OUT_CHARS or at == len(texts):
+                    found = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+                    yield pa.RecordBatch.from_arrays([*(column.slice(start, at - start) for column in kept), *found], [*keep, *fields])
+                    start, chars, rows = at, 0, []
 
     schema = ", ".join([*(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in keep),
                         *(f"`{name}` {kind}" for name, kind in fields.items())])
-    return docs.select(*keep, F.col(text_column).cast("string").alias("_text")).mapInArrow(run, schema)
+    given = [column.alias(f"_given{i}") for i, column in enumerate(given)]
+    return docs.select(*keep, F.col(text_column).cast("string").alias("_text"), *given).mapInArrow(run, schema)
 
 
 def find_roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
