@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm import chat_windows, language_profiles, line_dedup, line_quality, mixing, packed_tokens, pii, prefix_bpe, simhash, vector_join
+from tabsight.llm import chat_windows, fill_middle, language_profiles, line_dedup, line_quality, mixing, packed_tokens, pii, prefix_bpe, simhash, vector_join
 from tabsight.session import checkpoint_root, scratch_path
 from tabsight.sources.tables import table_path
 
@@ -99,3 +99,10 @@ def digest_chats(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     path = scratch_path(turns.sparkSession, "chat-windows")
     chat_windows.format_chats(turns, count_tokens, budget=2048, history=512).write.parquet(path)
     return chat_windows.chat_digests(turns.sparkSession.read.parquet(path))
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle texts of half the documents, as digests of each text and of what is restored from it."""
+    moved = fill_middle.restore_texts(fill_middle.move_middles(read_raw(spark, folder, "documents")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
