@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsight.llm import chat_windows, fill_middle, language_profiles, line_dedup, line_quality, mixing, packed_tokens, pii, prefix_bpe, simhash, vector_join
+from tabsight.llm import chat_windows, fill_middle, language_profiles, line_dedup, line_quality, mixing, packed_tokens, page_text, pii, prefix_bpe, simhash, vector_join
 from tabsight.session import checkpoint_root, scratch_path
 from tabsight.sources.tables import table_path
 
@@ -106,3 +106,9 @@ def move_middles(spark: SparkSession, folder: str) -> DataFrame:
     moved = fill_middle.restore_texts(fill_middle.move_middles(read_raw(spark, folder, "documents")))
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_raw(spark, folder, "pages")
+    return page_text.extract_texts(pages, page_text.learn_trees(pages))
