@@ -18,20 +18,32 @@ BLOCK_IDS = 2 ** 18
 CACHED_WORDS = 1_000_000
 
 
+def _spread(bits: int) -> list[tuple[int, int, int]]:
+    """Which bytes each of eight neighbouring ids lies in: id, byte, and how far the id is shifted right there."""
+    return [(i, byte, 8 * byte - i * bits) for i in range(8) for byte in range(i * bits // 8, (i * bits + bits - 1) // 8 + 1)]
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    """Each id in ``bits`` bits, lowest bit first, without gaps."""
-    wide = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-    return np.packbits(wide[:, :bits], bitorder="little").tobytes()
+    """Each id in ``bits`` bits, lowest bit first, without gaps. Eight ids fill ``bits`` bytes, so they are packed by columns."""
+    groups = np.zeros((-(-len(ids) // 8), 8), np.uint64)
+    groups.reshape(-1)[:len(ids)] = ids
+    packed = np.zeros((len(groups), bits), np.uint8)
+    for i, byte, shift in _spread(bits):
+        packed[:, byte] |= (groups[:, i] >> shift if shift >= 0 else groups[:, i] << -shift).astype(np.uint8)
+    return packed.tobytes()[:-(-len(ids) * bits // 8)]
 
 
 def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     """Ids ``start`` to ``end`` of a packed block, without reading the others."""
-    first = start * bits // 8
-    span = np.frombuffer(packed, np.uint8, -(-end * bits // 8) - first, first)
-    flat = np.unpackbits(span, bitorder="little")[start * bits - first * 8:][:(end - start) * bits]
-    wide = np.zeros((end - start, 32), np.uint8)
-    wide[:, :bits] = flat.reshape(-1, bits)
-    return np.packbits(wide, axis=1, bitorder="little").view("<u4").reshape(-1)
+    first, last = start // 8, -(-end // 8)
+    span = packed[first * bits:last * bits]
+    groups = np.frombuffer(span.ljust((last - first) * bits, b"\0"), np.uint8).reshape(-1, bits)
+    ids = np.zeros((len(groups), 8), np.uint64)
+    for i, byte, shift in _spread(bits):
+        part = groups[:, byte].astype(np.uint64)
+        ids[:, i] |= part << shift if shift >= 0 else part >> -shift
+    ids &= np.uint64((1 << bits) - 1)
+    return ids.reshape(-1)[start - 8 * first:end - 8 * first].astype("<u4")
 
 
 class WordEncoder:
@@ -81,7 +93,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
     of ids in ascending order; tasks that are lost are simply written again.
 
     Null texts are empty and hold only the end id. Null ids come first; rows
-    that share an id follow each other in the order of their texts.
+    that share an id follow each other in the order of a hash of their texts.
     """
     def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = worker_encoder(tokenizer_json)
@@ -110,8 +122,9 @@ def write_packed(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
         if ids:
             yield block()
 
-    (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-     .repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("key"))
+    (keyed.repartitionByRange("id", "key").sortWithinPartitions("id", "key")  # the driver samples keys, not texts
+     .drop("key")
      .mapInArrow(build_blocks, "part int, start long, bits int, doc_ids array<long>, offsets array<long>, ids binary")
      .write.parquet(path))
 
@@ -130,7 +143,8 @@ def read_packed(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 offsets = row["offsets"]
-                sums = [zlib.crc32(unpack(row["ids"], row["bits"], a, b)) for a, b in zip(offsets, offsets[1:])]
+                ids = unpack(row["ids"], row["bits"], 0, offsets[-1])
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["part"]] * len(sums), pa.int32()), pa.array(row["doc_ids"], pa.int64()),
                      pa.array([row["start"] + a for a in offsets[:-1]], pa.int64()),
