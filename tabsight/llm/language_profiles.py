@@ -21,9 +21,9 @@ _SPACE = 32
 
 
 @lru_cache
-def letter_table() -> np.ndarray:
-    """For each code point, whether it is a letter or a mark that belongs to one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+def letter_table(kinds: str = "LM") -> np.ndarray:
+    """For each code point, whether it is a letter or, by default, a mark that belongs to one."""
+    return np.fromiter((unicodedata.category(chr(c))[0] in kinds for c in range(0x110000)), bool, 0x110000)
 
 
 def letter_groups(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +75,7 @@ class ProfileRanker:
     """Compares texts with language profiles by out-of-place distance."""
 
     def __init__(self, profiles: dict[str, list[int]], size: int = PROFILE_SIZE):
+        self.marks = ~letter_table("L")  # what may not stand alone, such as the invisible marks of emoji
         self.letters, self.size, self.languages = letter_table(), size, sorted(profiles)
         self.known = np.array(sorted({key for keys in profiles.values() for key in keys}), np.int64)
         # Rank of every known group in every language; twice the size marks one that the profile lacks.
@@ -85,7 +86,7 @@ class ProfileRanker:
     def __call__(self, text: str) -> tuple[str, float]:
         """The nearest language, the first by name among equals, and 1 minus its distance as a share of the largest."""
         keys, counts = letter_groups(text, self.letters)
-        if not self.languages or not (keys < 1 << _BITS).any():
+        if not self.languages or self.marks[keys[keys < 1 << _BITS]].all():
             return UNKNOWN, 0.0
         keys = keys[np.lexsort((keys, -counts))[:self.size]]
         at = np.searchsorted(self.known, keys)

@@ -5,7 +5,9 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -188,3 +190,38 @@ def test_chats(spark):
         assert found[conv_id].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, r, t in chat).encode()).hexdigest()
         loss = "".join(t for _, r, t in chat if r == "assistant")
         assert (found[conv_id].loss_chars, found[conv_id].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_ids_of_any_width_survive_packing():
+    chooser = random.Random(7)
+    for bits in (1, 5, 8, 13, 16, 17, 31, 32):
+        for size in (0, 1, 7, 8, 9, 200):
+            ids = [chooser.randrange(2 ** bits) for _ in range(size)]
+            packed = packed_tokens.pack(np.array(ids, "<u4"), bits)
+            assert packed == sum(x << i * bits for i, x in enumerate(ids)).to_bytes(-(-size * bits // 8), "little")
+            start, end = sorted((chooser.randint(0, size), chooser.randint(0, size)))
+            assert packed_tokens.unpack(packed, bits, start, end).tolist() == ids[start:end]
+
+
+def plain_profile(text):
+    """All groups of up to three letters and spaces, the most frequent first, by their code points among equals."""
+    padded = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    counts = Counter(x for n in (1, 2, 3) for i in range(len(padded) - n + 1) if (x := padded[i:i + n]).strip())
+    return sorted(counts, key=lambda x: (-counts[x], len(x), x))
+
+
+def test_languages_against_plain_distances(spark):
+    """The sentences are made up."""
+    texts = {"de": "der hund und die katze sind heute nicht im haus", "en": "the dog and the cat are not in the house today"}
+    learned = language_profiles.learn_profiles(spark.createDataFrame([*texts.items(), (None, "x"), ("en", None)], "lang string, text string"))
+    asked = ["the hat", "die hand", "In 12 houses", "x", "\u2764\ufe0f 5/5", "", None, " 12 "]  # a heart with an invisible mark has no letter
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = language_profiles.identify_languages(docs, learned).orderBy("doc_id").collect()
+    for text, row in zip(asked[:4], found):
+        groups = plain_profile(text)
+        distances = {lang: sum(abs(known.index(x) - i) if x in known else 400 for i, x in enumerate(groups))
+                     for lang, known in ((lang, plain_profile(texts[lang])) for lang in texts)}
+        best = min(distances, key=lambda lang: (distances[lang], lang))
+        assert (row.lang_pred, row.score) == (best, pytest.approx(1 - distances[best] / (400 * len(groups))))
+    assert [(row.lang_pred, row.score) for row in found[4:]] == [("und", 0.0)] * 4
+    assert language_profiles.identify_languages(docs.limit(0), learned).collect() == []
