@@ -9,9 +9,9 @@ from tabsight.functions.cells import is_present, parse_date, parse_number, trimm
 from tabsight.operators.kpis import metric_columns
 from tabsight.operators.profile import NUMERIC_SHARE
 from tabsight.plans.ranking import join_upload_facts, last_slice
-from tabsight.plans.reports import ROLE_TO_LEDGER, json_columns
+from tabsight.plans.reports import ROLE_TO_LEDGER
 from tabsight.sources.csv_records import bind_roles, csv_scan_raw
-from tabsight.sources.requests import ANALYZE_ROUTE, json_records_scan, with_validation
+from tabsight.sources.requests import ANALYZE_ROUTE, scan_requests
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS
 
 MEASURES = ["revenue", "expenses", "profit", "loss", "orders"]
@@ -79,10 +79,8 @@ def unify_sales_records(uploads: DataFrame, lines: DataFrame, csv_lines: DataFra
     files = _bound_rows(csv_scan_raw(csv_lines), ledgers("csv")).withColumn("upload_id", F.col("source_id"))
 
     bodies = requests.where(F.col("route") == ANALYZE_ROUTE).join(ledgers("json"), "upload_id", "left_semi")
-    objects = (with_validation(bodies).where("status = 200")
-               .select(F.col("request_id").alias("upload_id"), F.posexplode("_records").alias("record_index", "raw")).where("raw is not null"))
-    cells = json_records_scan(bodies).select(F.col("request_id").alias("upload_id"), F.col("record_index").alias("line_no"),
-                                             F.col("key").alias("column_name"), "value").join(json_columns(objects), ["upload_id", "column_name"])
+    cells = scan_requests(bodies).where("record_index is not null").select(
+        F.col("request_id").alias("upload_id"), F.col("record_index").alias("line_no"), F.posexplode("cells").alias("column_index", "column_name", "value"))
     sent = bodies.select(F.col("request_id").alias("source_id"), "upload_id")
     records = _bound_rows(cells, sent.select(F.col("source_id").alias("upload_id"))).join(sent, "source_id")
     return _sales(rows, "rows").unionByName(_sales(files, "csv")).unionByName(_sales(records, "json"))

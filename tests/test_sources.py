@@ -1,6 +1,8 @@
 """CSV records, request bodies, the CSV sink round trip and incremental loads."""
 
+import json
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -166,6 +168,28 @@ def test_request_bodies_keep_json_types(spark):
                      (1, "d"): "12345678901234567890.1234567890", (1, "m"): "-5"}
 
 
+def test_request_bodies_with_repeated_keys_and_broken_ends(spark):
+    # Made-up bodies; the last key of a name counts.
+    bodies = ['{"data": 5, "data": [{"a": 1, "a": 2.0}, [7], {"b": {"x": [1.0, null, "\\u00e9 "]}}]}', '{"data": [1,]}', '{"data": [1] "x": 2}',
+              '{"data": [NaN]}', '{"data": [1]', ' {"x": {"data": [1]}} ', '[{"data": [1]}]', '{"data": [{}]}\n', '{1: 2, "data": [1]}']
+    reqs = spark.createDataFrame([(i, None, "/analyze", 7, b) for i, b in enumerate(bodies)], SCHEMAS["api_requests"])
+    found = {r.request_id: (r.reason, r.n_records, r.n_columns) for r in requests.validate_analyze_requests(reqs).collect()}
+    assert found == {0: (None, 3, 2), 7: (None, 1, 0)} | {i: ("missing_data", None, None) for i in (1, 2, 3, 4, 5, 6, 8)}
+    cells = {(r.record_index, r.key): r.value for r in requests.json_records_scan(reqs).collect()}
+    assert cells == {(0, "a"): "2.0", (0, "b"): None, (2, "a"): None, (2, "b"): '{"x":[1.0,null,"é "]}'}
+
+
+def test_reading_a_body_grows_with_its_records():
+    def steps(n):
+        body = json.dumps({"data": [{"a": i, "b": "x" * 20} for i in range(n)]})
+        began = time.process_time()
+        assert sum(1 for _ in requests._scan_body(body)) == n + 1
+        return time.process_time() - began
+
+    steps(1000)
+    assert steps(100_000) < 30 * steps(10_000)
+
+
 def test_text_requests_with_a_long_lexicon(spark):
     terms = spark.range(50000).selectExpr("concat('w', translate(cast(id as string), '0123456789', 'abcdefghij')) as term", "1 as polarity")
     terms = terms.union(spark.createDataFrame([("bad", -1)], "term string, polarity int"))
