@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.functions.cells import normalize_ws, parse_date, parse_number, plain_number, trim_ws
-from tabsight.operators.profile import (column_profile, exact_quantiles, infer_column_types, row_is_valid,
-                                        with_upload_types)
+from tabsight.operators.profile import column_profile, row_is_valid, unpivot_profile, with_upload_types
+from tabsight.plans.ranking import exact_quantiles
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS, LEDGER_NUMERIC_CANDIDATES, LEDGER_VALUE_COLUMNS
 
 UNSPECIFIED = "Unspecified"
@@ -85,41 +85,53 @@ def _long_cells(typed: DataFrame, columns: list[str]) -> DataFrame:
         for c in columns])).alias("x")).select("upload_id", "line_id", "x.*").where("has").drop("has")
 
 
-def _gap_counts(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("upload_id", "column_name", "type").agg(
-        F.sum(F.when(~F.col("present"), 1).otherwise(0)).cast("long").alias("n_filled"))
+def _value_counts(valid: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """Rows ``n`` of each value in the columns of the given types: a number, or a text for the mode; neither is a gap."""
+    number = F.when(F.col("type") == "numeric", F.col("num"))
+    text = F.when(F.col("type") != "numeric", _mode_value(F.col("raw"), F.col("type"), F.col("day"), F.col("present")))
+    return (_long_cells(valid, LEDGER_VALUE_COLUMNS).where(F.col("type").isin(*types))
+            .groupBy("upload_id", "column_name", "type", number.alias("v"), text.alias("text")).agg(F.count("*").alias("n")))
+
 
+def column_fills(valid: DataFrame, types: tuple[str, ...] = ("numeric", "date", "categorical")) -> DataFrame:
+    """What fills the gaps of each column of valid rows: the median as ``median``, else the mode as ``mode``; and ``n_filled``.
 
-def _for_all_columns(lines: DataFrame, fills: DataFrame, numeric: bool) -> DataFrame:
+    All come from one count of distinct values.
+    """
+    counts, column = _value_counts(valid, types), ["upload_id", "column_name"]
+    text = F.col("text").isNotNull()
+    fills = counts.groupBy(*column, "type").agg(
+        F.sum(F.when(F.col("v").isNull() & ~text, F.col("n")).otherwise(0)).alias("n_filled"),
+        F.min_by("text", F.when(text, F.struct((-F.col("n")).alias("nn"), F.col("text")))).alias("mode"))
+    if "numeric" in types:
+        fills = fills.join(exact_quantiles(counts, column, "v", {"median": 0.5}), column, "left")
+    median = F.coalesce("median", F.lit(0.0)) if "numeric" in types else F.lit(None).cast("double")
+    return fills.select(*column, "type", F.when(F.col("type") == "numeric", median).alias("median"),
+                        F.when(F.col("type") == "categorical", F.coalesce("mode", F.lit(UNSPECIFIED))).otherwise(F.col("mode")).alias("mode"), "n_filled")
+
+
+def _for_all_columns(prof: DataFrame, fills: DataFrame, numeric: bool) -> DataFrame:
     """Fills with a row for every column of every upload, those of uploads without a valid row included."""
-    columns = infer_column_types(lines).where((F.col("type") == "numeric") == F.lit(numeric)).select("upload_id", "column_name", "type")
+    columns = unpivot_profile(prof).where((F.col("type") == "numeric") == F.lit(numeric)).select("upload_id", "column_name", "type")
     empty = F.lit(0.0) if numeric else F.when(F.col("type") == "categorical", F.lit(UNSPECIFIED))
-    return columns.join(fills, ["upload_id", "column_name"], "left").select(
+    return columns.join(fills.drop("type"), ["upload_id", "column_name"], "left").select(
         "upload_id", "column_name", F.coalesce("fill_value", empty).alias("fill_value"), F.coalesce("n_filled", F.lit(0)).cast("long").alias("n_filled"))
 
 
 def impute_median(lines: DataFrame) -> DataFrame:
     """Exact median fill value and gap count per (upload, numeric column), over valid rows."""
-    return _for_all_columns(lines, median_fills(valid_rows(lines)), True)
-
-
-def median_fills(valid: DataFrame) -> DataFrame:
-    """Median fills from valid rows that carry their upload's type columns."""
-    cells = _long_cells(valid, LEDGER_VALUE_COLUMNS).where(F.col("type") == "numeric")
-    gaps = _gap_counts(cells)
-    values = cells.select("upload_id", "column_name", "line_id", F.col("num").alias("v")).where("v IS NOT NULL")
-    med = exact_quantiles(values, ["upload_id", "column_name"], "v", "line_id", {"median": 0.5})
-    return (gaps.join(med, ["upload_id", "column_name"], "left")
-                .select("upload_id", "column_name", F.coalesce("median", F.lit(0.0)).alias("fill_value"), "n_filled"))
+    prof = column_profile(lines).checkpoint()  # a row per upload
+    return _for_all_columns(prof, column_fills(valid_rows(lines, prof), ("numeric",)).withColumnRenamed("median", "fill_value"), True)
 
 
 def approx_median_impute(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median fill value from a mergeable quantile sketch (rank error about 1/accuracy)."""
-    cells = _long_cells(valid_rows(lines), LEDGER_VALUE_COLUMNS).where(F.col("type") == "numeric")
+    prof = column_profile(lines).checkpoint()
+    cells = _long_cells(valid_rows(lines, prof), LEDGER_VALUE_COLUMNS).where(F.col("type") == "numeric")
     out = cells.groupBy("upload_id", "column_name").agg(
         F.percentile_approx(F.col("num"), F.lit(0.5), F.lit(accuracy)).alias("m"),
         F.sum(F.when(~F.col("present"), 1).otherwise(0)).cast("long").alias("n_filled"))
-    return _for_all_columns(lines, out.select("upload_id", "column_name", F.col("m").alias("fill_value"), "n_filled"), True)
+    return _for_all_columns(prof, out.select("upload_id", "column_name", F.col("m").alias("fill_value"), "n_filled"), True)
 
 
 def _mode_value(raw: Column, typ: Column, day: Column, present: Column) -> Column:
@@ -129,22 +141,8 @@ def _mode_value(raw: Column, typ: Column, day: Column, present: Column) -> Colum
 
 def impute_mode(lines: DataFrame) -> DataFrame:
     """Most frequent value (smallest on ties) and gap count per (upload, categorical or date column)."""
-    return _for_all_columns(lines, mode_fills(valid_rows(lines)), False)
-
-
-def mode_fills(valid: DataFrame) -> DataFrame:
-    """Mode fills from valid rows that carry their upload's type columns."""
-    cells = _long_cells(valid, LEDGER_VALUE_COLUMNS).where(F.col("type") != "numeric")
-    gaps = _gap_counts(cells)
-    counts = (cells.select("upload_id", "column_name", _mode_value(F.col("raw"), F.col("type"), F.col("day"), F.col("present")).alias("v"))
-                   .where("v IS NOT NULL").groupBy("upload_id", "column_name", "v").agg(F.count(F.lit(1)).alias("n")))
-    best = counts.groupBy("upload_id", "column_name").agg(
-        F.min_by("v", F.struct((-F.col("n")).alias("nn"), F.col("v"))).alias("mode"))
-    return (gaps.join(best, ["upload_id", "column_name"], "left")
-                .select("upload_id", "column_name",
-                        F.when(F.col("mode").isNotNull(), F.col("mode"))
-                         .when(F.col("type") == "categorical", F.lit(UNSPECIFIED)).alias("fill_value"),
-                        "n_filled"))
+    prof = column_profile(lines).checkpoint()
+    return _for_all_columns(prof, column_fills(valid_rows(lines, prof), ("date", "categorical")).withColumnRenamed("mode", "fill_value"), False)
 
 
 def basic_clean_rows(lines: DataFrame) -> DataFrame:
@@ -177,8 +175,7 @@ def clean_uploads(lines: DataFrame) -> DataFrame:
 
 
 def _clean_valid(valid: DataFrame) -> DataFrame:
-    fills = (median_fills(valid).select("upload_id", "column_name", plain_number(F.col("fill_value")).alias("fill"))
-             .unionByName(mode_fills(valid).select("upload_id", "column_name", F.col("fill_value").alias("fill"))))
+    fills = column_fills(valid).select("upload_id", "column_name", F.coalesce(plain_number(F.col("median")), "mode").alias("fill"))
     fill_wide = fills.groupBy("upload_id").agg(*[
         F.max(F.when(F.col("column_name") == c, F.col("fill"))).alias(f"fill_{c}") for c in LEDGER_VALUE_COLUMNS])
     joined = valid.join(fill_wide, "upload_id", "left")

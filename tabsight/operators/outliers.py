@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.functions.cells import parse_number
-from tabsight.operators.profile import column_cells, column_profile, exact_quantiles
-from tabsight.plans.ranking import join_upload_facts
+from tabsight.operators.profile import column_cells, column_profile
+from tabsight.plans.ranking import exact_quantiles, join_upload_facts
 from tabsight.sources.tables import LEDGER_NUMERIC_CANDIDATES
 
 FENCE = 1.5   # widths of the middle half that a number may lie outside it
@@ -19,10 +19,10 @@ def cap_outliers(lines: DataFrame) -> DataFrame:
     Cells without a number are null. Where an upload's column doesn't hold
     numbers, its text stays in ``<column>_text``.
     """
-    prof = column_profile(lines)
+    prof = column_profile(lines).checkpoint()  # a row per upload
     values = column_cells(lines, prof).where((F.col("type") == "numeric") & F.col("column_name").isin(LEDGER_NUMERIC_CANDIDATES)).select(
-        "upload_id", "line_id", "column_name", parse_number("raw").alias("v")).where("v is not null")
-    quartiles = exact_quantiles(values, ["upload_id", "column_name"], "v", "line_id", {"p25": 0.25, "p75": 0.75})
+        "upload_id", "column_name", parse_number("raw").alias("v")).groupBy("upload_id", "column_name", "v").agg(F.count("*").alias("n"))
+    quartiles = exact_quantiles(values, ["upload_id", "column_name"], "v", {"p25": 0.25, "p75": 0.75})
     reach = F.lit(FENCE) * (F.col("p75") - F.col("p25"))
     fences = quartiles.where("p25 < p75").select(
         "upload_id", "column_name", F.struct((F.col("p25") - reach).alias("low"), (F.col("p75") + reach).alias("high")).alias("f"))

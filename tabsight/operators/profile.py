@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.functions.cells import is_blank, is_present, parse_date, parse_number, trim_ws
-from tabsight.plans.ranking import global_positions, join_upload_facts, last_slice, pick_ranks
+from tabsight.plans.ranking import exact_quantiles, join_upload_facts, last_slice
 from tabsight.sources.tables import LEDGER_VALUE_COLUMNS
 
 NUMERIC_SHARE = 0.8   # share of present cells that must parse as numbers
@@ -229,16 +229,16 @@ def column_cells(lines: DataFrame, prof: DataFrame) -> DataFrame:
 
 def summary_statistics(lines: DataFrame) -> DataFrame:
     """Per (upload, column): numeric summary with exact quartiles, or count/unique/top/freq."""
-    prof = column_profile(lines)
+    prof = column_profile(lines).checkpoint()  # a row per upload
     cells = column_cells(lines, prof)
     numeric = (cells.where(F.col("type") == "numeric")
-                    .select("upload_id", "column_name", "line_id", parse_number("raw").alias("v"))
+                    .select("upload_id", "column_name", parse_number("raw").alias("v"))
                     .where(F.col("v").isNotNull()))
     moments = numeric.groupBy("upload_id", "column_name").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    quart = exact_quantiles(numeric, ["upload_id", "column_name"], "v", "line_id",
-                            {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    counts = numeric.groupBy("upload_id", "column_name", "v").agg(F.count("*").alias("n"))
+    quart = exact_quantiles(counts, ["upload_id", "column_name"], "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     num_out = moments.join(quart, ["upload_id", "column_name"], "left")
     other = (cells.where(F.col("type") != "numeric").where(is_present("raw"))
                   .groupBy("upload_id", "column_name", "raw").agg(F.count(F.lit(1)).alias("freq")))
@@ -264,32 +264,6 @@ def summary_statistics(lines: DataFrame) -> DataFrame:
         F.when(~is_num, F.col("freq")).cast("long").alias("freq"))
 
 
-def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str, tiebreak_col: str,
-                    quantiles: dict[str, float]) -> DataFrame:
-    """Exact quantiles per group, linear interpolation at position q * (n - 1).
-
-    Values are ranked by one global range sort, so a hot group is spread over
-    many tasks, and only the two order statistics around each position are
-    fetched.
-    """
-    positioned, bounds = global_positions(values.select(*group_cols, value_col, tiebreak_col),
-                                          group_cols, [value_col, tiebreak_col])
-    ranks = {}
-    for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        ranks[f"{name}_lo"] = F.floor(pos)
-        ranks[f"{name}_hi"] = F.ceil(pos)
-    picked = pick_ranks(positioned, bounds, group_cols, ranks, value_col)
-    picked = picked.join(bounds.select(*group_cols, "_n"), group_cols)
-    out = [*group_cols]
-    for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
-        out.append((lo + (hi - lo) * frac).alias(name))
-    return picked.select(*out)
-
-
 def explorer_choices(lines: DataFrame) -> DataFrame:
     """Default date column, dimension and metrics per upload; see :func:`explorer_profile`."""
     prof = column_profile(lines)

@@ -9,8 +9,8 @@ upload may hold a third of all rows. The helpers here never do that:
   small window, and chunk offsets come from an aggregate of chunk sizes.
 * :func:`global_positions` gives every row its position in one global sort
   (range-partitioned, so a hot group spans many tasks) plus per-group start
-  offsets, from which order statistics are picked with a join on the
-  position itself - a unique, evenly hashed key.
+  offsets.
+* :func:`exact_quantiles` finds order statistics by counting values in bins.
 * :func:`join_upload_facts` attaches per-upload facts to rows by upload and
   slice of ``line_no``, so that a hot upload spreads over many tasks, also in
   an aggregation that follows.
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
+BINS_PER_E = 1 << 16   # bins between a number and 2.7 times that number
 MAX_SLICES = 1 << 16   # slices of one upload; bounds the copies of its facts however sparse its line numbers are
 
 
@@ -107,20 +108,37 @@ def global_positions(df: DataFrame, group_cols: list[str], order_cols: list[str]
     return positioned, bounds
 
 
-def pick_ranks(positioned: DataFrame, bounds: DataFrame, group_cols: list[str],
-               rank_exprs: dict[str, Column], value_col: str) -> DataFrame:
-    """Values at given zero-based ranks within each group.
+def exact_quantiles(counts: DataFrame, group_cols: list[str], value_col: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group by counting, linear interpolation at position q * (n - 1).
 
-    ``rank_exprs`` maps an output name to an expression over ``_n`` giving
-    the wanted rank. Returns one row per group with one column per name.
+    ``counts`` has the rows ``n`` of every distinct value. A group's values are
+    cut into bins of about 0.002 percent in width. Running totals over the bins
+    tell which of them hold the wanted positions, and only in those the values
+    themselves are ranked. So no group is sorted whole, however large it is; its
+    bins are limited by the range of its values, not by its rows.
     """
-    names = list(rank_exprs)
-    wanted = bounds.select(*group_cols, "_start",
-                           F.explode(F.array(*[F.struct(F.lit(nm).alias("name"),
-                                                        rank_exprs[nm].cast("long").alias("rank"))
-                                               for nm in names])).alias("w"))
-    wanted = wanted.select(*group_cols, F.col("w.name").alias("_name"),
-                           (F.col("_start") + F.col("w.rank")).alias("_gpos"))
-    hits = positioned.select("_gpos", value_col).join(wanted, "_gpos")
-    return (hits.groupBy(*group_cols)
-                .agg(*[F.max(F.when(F.col("_name") == nm, F.col(value_col))).alias(nm) for nm in names]))
+    value, group = F.col(value_col), Window.partitionBy(*group_cols)
+    counts = counts.where(value.isNotNull()).withColumn(
+        "_bin", (F.signum(value) * F.floor(F.log1p(F.abs(value)) * BINS_PER_E)).cast("long"))
+    bins = (counts.groupBy(*group_cols, "_bin").agg(F.sum("n").alias("_in_bin"))
+            .withColumn("_n", F.sum("_in_bin").over(group))
+            .withColumn("_before", F.sum("_in_bin").over(group.orderBy("_bin")) - F.col("_in_bin")))
+
+    def within(rank: Column, before: str, size: str) -> Column:
+        return (rank >= F.col(before)) & (rank < F.col(before) + F.col(size))
+
+    spots = F.array(*[F.struct(F.lit(f"{name}_{end}").alias("name"), rank(F.lit(q) * (F.col("_n") - 1)).cast("long").alias("rank"))
+                      for name, q in quantiles.items() for end, rank in (("lo", F.floor), ("hi", F.ceil))])
+    chosen = bins.withColumn("_spots", F.filter(spots, lambda s: within(s["rank"], "_before", "_in_bin"))).where(F.size("_spots") > 0)
+    ranked = counts.join(chosen, [*group_cols, "_bin"]).withColumn(
+        "_upto", F.col("_before") + F.sum("n").over(Window.partitionBy(*group_cols, "_bin").orderBy(value_col)) - F.col("n"))
+    found = ranked.select(*group_cols, "_n", value_col, F.explode(F.filter("_spots", lambda s: within(s["rank"], "_upto", "n"))).alias("_spot"))
+    ends = {f"{name}_{end}": F.max(F.when(F.col("_spot.name") == f"{name}_{end}", value)) for name in quantiles for end in ("lo", "hi")}
+    picked = found.groupBy(*group_cols).agg(F.first("_n").alias("_n"), *[end.alias(name) for name, end in ends.items()])
+
+    def between(name: str, q: float) -> Column:
+        position = F.lit(q) * (F.col("_n") - 1)
+        low, high = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+        return low + (high - low) * (position - F.floor(position))
+
+    return picked.select(*group_cols, *[between(name, q).alias(name) for name, q in quantiles.items()])

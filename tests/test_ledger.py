@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tabsight.operators import clean, explore, kpis, periods, profile
+from tabsight.plans.ranking import exact_quantiles
 from tabsight.sources.tables import LEDGER_VALUE_COLUMNS
 
 COLS = ["line_id", "upload_id", "line_no"] + LEDGER_VALUE_COLUMNS
@@ -194,14 +196,16 @@ def test_explorer_ops(spark):
 
 
 def test_quantiles_equal_interpolation(spark):
-    from tabsight.operators.profile import exact_quantiles
-    vals = [(g, float((i * 37) % 101), i) for g in (1, 2) for i in range(57 + g)]
-    df = spark.createDataFrame(vals, "g BIGINT, v DOUBLE, k BIGINT")
-    qs = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", "k", qs).collect()}
-    for g in (1, 2):
-        for name, q in qs.items():
-            assert got[g][name] == pytest.approx(np.quantile([v for h, v, _ in vals if h == g], q))
+    """Also where all values lie in one bin, repeat, or have both signs."""
+    chooser = np.random.default_rng(4)
+    groups = {1: [float((i * 37) % 101) for i in range(58)], 2: [7.0], 3: [*(1e6 + chooser.random(200) / 1e3)], 4: [0.0] * 90 + [-5.5, 3.25],
+              5: [*chooser.normal(0, 1e5, 999).round(2)], 6: [-1e300, 1e300, 1e-300]}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values] + [(1, None), (7, None)], "g BIGINT, v DOUBLE")
+    quantiles = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "last": 1.0}
+    found = {r.g: r for r in exact_quantiles(rows.groupBy("g", "v").agg(F.count("*").alias("n")), ["g"], "v", quantiles).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert [found[g][name] for name in quantiles] == pytest.approx([np.quantile(values, q) for q in quantiles.values()])
 
 
 def test_trend_line_counts_gaps(spark):
