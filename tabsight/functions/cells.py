@@ -24,6 +24,9 @@ WS_CHAR = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 WS_RUN = WS_CHAR + "+"
+# The same characters as a string, for functions that take sets instead of patterns and are several times faster.
+WS_CHARS = "".join(map(chr, [0, *range(0x9, 0xE), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                             0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # A finite decimal literal: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -53,7 +56,7 @@ def normalize_ws(c: str | Column) -> Column:
 
 def trim_ws(c: str | Column) -> Column:
     """Whitespace removed at both ends only; inner spacing is kept."""
-    return F.regexp_replace(col_of(c), "^" + WS_RUN + "|" + WS_RUN + "$", "")
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -77,7 +80,7 @@ def parse_number(c: str | Column) -> Column:
 
     '$1,200.50' -> 1200.5, '12%' -> 12, 'n/a', 'NaN', 'inf', '(300)' -> null.
     """
-    stripped = F.regexp_replace(col_of(c), r"[$,%]|" + WS_CHAR, "")
+    stripped = F.translate(col_of(c), "$,%" + WS_CHARS, "")
     value = F.when(stripped.rlike(DECIMAL_LITERAL), stripped.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
@@ -113,8 +116,8 @@ def parse_date(c: str | Column) -> Column:
             .when(t.rlike(MONTH_SLASH_DAY_YEAR), _try_date(t, "M/d/yyyy"))
             .when(t.rlike(MONTH_NAME_DAY_YEAR), _try_date(t, "MMM d, yyyy"))
             .when(t.rlike(YEAR_MONTH), _try_date(t, "yyyy-MM")))
-    # Year 0 is accepted by the proleptic formatter but names no real day.
-    return F.when(F.year(day) >= 1, day)
+    # Year 0 is accepted by the proleptic formatter but names no real day. Every layout has a year of four digits.
+    return F.when(t.rlike("[0-9]{4}") & (F.year(day) >= 1), day)
 
 
 def month_label(day: Column) -> Column:

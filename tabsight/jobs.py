@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabsight.operators import (clean, explore, feedback_figures, findings, kpis, ml, outliers, periods, products, profile,
+from tabsight.operators import (clean, explore, feedback_figures, findings, insights, kpis, ml, outliers, periods, products, profile,
                                 stats, text)
 from tabsight.plans import cleaned_reports, reports, sales_records
 from tabsight.session import scratch_path
@@ -434,3 +434,11 @@ def unify_sales_records(spark, base):
     unified = sales_records.unify_sales_records(read_table(spark, base, "uploads"), _lines(spark, base),
                                                 read_table(spark, base, "csv_lines"), read_table(spark, base, "api_requests"))
     return _written(unified, spark, "sales_records")
+
+
+def explain_revenue_change(spark, base):
+    return insights.explain_revenue_change(_lines(spark, base))
+
+
+def ledger_insights(spark, base):
+    return insights.ledger_insights(_lines(spark, base))

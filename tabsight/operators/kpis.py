@@ -23,6 +23,7 @@ GROWTH_FEW_POSITIVE = 1.1              # under two positive periods
 GROWTH_MIN, GROWTH_MAX = 0.9, 1.5
 FORECAST_HORIZON = 5
 METRICS = ["revenue", "profit", "loss", "orders"]
+DIMENSIONS = ("region", "category", "product")
 
 
 def metric_columns() -> dict[str, Column]:
@@ -48,21 +49,30 @@ def financial_metrics(lines: DataFrame) -> DataFrame:
 SUMMED = ["revenue", "expenses", "profit", "loss", "sales", "orders"]
 
 
-def metric_sums(rows: DataFrame, *keys: str) -> DataFrame:
+def metric_sums(rows: DataFrame, *keys: str, dimensions: tuple[str, ...] = ()) -> DataFrame:
     """Per (upload, keys): row count and the sum of every reading of the measures.
 
     ``rows`` holds the raw money cells. Profit is read from its own column or
-    derived from the others, and loss likewise; all readings are summed.
+    derived from the others, and loss likewise; all readings are summed. With
+    ``dimensions`` the same aggregation also gives sums for each trimmed value of
+    each of them: their name is in ``dimension``, null for the sums over all
+    rows, and ``value`` is null for missing cells. ``_cells_<name>`` counts cells that
+    aren't null.
     """
-    parsed = rows.select("upload_id", *keys, "profit", "loss", number_or_zero("revenue").alias("_r"),
+    labels = [c for d in dimensions for c in (trimmed_or_null(d).alias(d), F.col(d).alias(f"_raw_{d}"))]
+    parsed = rows.select("upload_id", *keys, *labels, "profit", "loss", number_or_zero("revenue").alias("_r"),
                          number_or_zero("cost").alias("_c"), number_or_zero("profit").alias("_p"),
                          number_or_zero("loss").alias("_l"), number_or_zero("units").alias("_u"))
-    return parsed.groupBy("upload_id", *keys).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("profit").alias("_n_profit"), F.count("loss").alias("_n_loss"),
+    plain = ["upload_id", *keys]
+    grouped = parsed.groupingSets([plain, *([*plain, d] for d in dimensions)], *plain, *dimensions) if dimensions else parsed.groupBy(*plain)
+    named = [F.coalesce(*[F.when(F.grouping(d) == 0, d) for d in dimensions]).alias("dimension"), F.coalesce(*dimensions, F.lit(None)).alias("value"),
+             *[F.count(f"_raw_{d}").alias(f"_cells_{d}") for d in dimensions]] if dimensions else []
+    return grouped.agg(
+        *named, F.count(F.lit(1)).alias("n_rows"), F.count("profit").alias("_n_profit"), F.count("loss").alias("_n_loss"),
         F.sum("_r").alias("revenue"), F.sum("_c").alias("expenses"), F.sum("_u").alias("orders"),
         F.sum("_p").alias("_profit"), F.sum("_l").alias("_loss"),
         F.sum(F.greatest(-F.col("_p"), F.lit(0.0))).alias("_negative_profit"),
-        F.sum(F.greatest(F.col("_c") - F.col("_r"), F.lit(0.0))).alias("_excess_cost"))
+        F.sum(F.greatest(F.col("_c") - F.col("_r"), F.lit(0.0))).alias("_excess_cost")).drop(*dimensions)
 
 
 def upload_flags(sums: DataFrame) -> DataFrame:
@@ -82,18 +92,20 @@ def choose_metrics(sums: DataFrame) -> DataFrame:
         "_has_profit", "_has_loss", "_n_profit", "_n_loss", "_profit", "_loss", "_negative_profit", "_excess_cost")
 
 
-def all_period_sums(lines: DataFrame) -> DataFrame:
+def all_period_sums(lines: DataFrame, dimensions: tuple[str, ...] = ()) -> DataFrame:
     """Per (upload, period) including the null period: sums of every metric and the row count.
 
     Rows are summed per month first; years and the choice between months,
     years and positions follow from that small table. Only uploads without
-    dates have their rows numbered.
+    dates have their rows numbered. ``dimensions`` adds sums for their values,
+    see :func:`metric_sums`, so that series and rankings share one aggregation.
     """
     rows = lines.select("line_id", "upload_id", "line_no", month_ordinal(parse_date("order_date")).alias("_month"),
-                        "revenue", "cost", "profit", "loss", "units")
-    by_month = metric_sums(rows, "_month")
+                        "revenue", "cost", "profit", "loss", "units", *dimensions)
+    by_month = metric_sums(rows, "_month", dimensions=dimensions)
+    whole = by_month.where("dimension is null") if dimensions else by_month
     dated = F.sum(F.when(F.col("_month").isNotNull(), F.col("n_rows")).otherwise(0))
-    modes = by_month.groupBy("upload_id").agg(dated.alias("_n_dated"), F.count("_month").alias("_n_months")).select(
+    modes = whole.groupBy("upload_id").agg(dated.alias("_n_dated"), F.count("_month").alias("_n_months")).select(
         "upload_id", period_mode_expr().alias("period_mode"))
     year, monthly = F.floor(F.col("_month") / 12), F.col("period_mode") == "month"
     from_dates = by_month.join(modes.where("period_mode != 'position'"), "upload_id").withColumns({
@@ -101,14 +113,14 @@ def all_period_sums(lines: DataFrame) -> DataFrame:
                    .otherwise(F.format_string("%04d", year)),
         "period_ord": F.when(monthly, F.col("_month")).otherwise(year)})
     from_dates = from_dates.withColumn("period", F.when(F.col("_month").isNotNull(), F.col("period")))
-    buckets = metric_sums(with_row_buckets(rows, modes.where("period_mode = 'position'")), "bucket")
+    buckets = metric_sums(with_row_buckets(rows, modes.where("period_mode = 'position'")), "bucket", dimensions=dimensions)
     from_positions = buckets.withColumns({"period": F.concat(F.lit("P"), F.col("bucket")),
                                           "period_ord": F.col("bucket").cast("long")})
-    readings = [c for c in by_month.columns if c not in ("upload_id", "_month")]
-    keys = ["upload_id", "period", "period_ord"]
+    keys = ["upload_id", "period", "period_ord", *(("dimension", "value") if dimensions else ())]
+    readings = [c for c in by_month.columns if c not in (*keys, "_month")]
     sums = (from_dates.select(*keys, *readings).unionByName(from_positions.select(*keys, *readings))
             .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in readings]))
-    return choose_metrics(sums.join(upload_flags(by_month), "upload_id"))
+    return choose_metrics(sums.join(upload_flags(whole), "upload_id"))
 
 
 def totals_from(sums: DataFrame) -> DataFrame:
@@ -159,7 +171,11 @@ def latest_two(sums: DataFrame, group_cols: list[str], ord_col: str, value_cols:
 
 
 def period_change(lines: DataFrame) -> DataFrame:
-    sums = period_sums(lines)
+    return changes_of(period_sums(lines))
+
+
+def changes_of(sums: DataFrame) -> DataFrame:
+    """The changes of :func:`period_change` from :func:`period_sums`."""
     last = latest_two(sums, ["upload_id"], "period_ord", METRICS)
     rows = last.select("upload_id", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"{m}_cur").alias("cur"), F.col(f"{m}_prev").alias("prev"))
@@ -214,6 +230,14 @@ def top_by_sales(lines: DataFrame, key_col: str, k: int) -> DataFrame:
     return choose_metrics(top.join(upload_flags(sums), "upload_id"))
 
 
+def top_values(every: DataFrame, dimension: str, k: int, by: str = "revenue", name: str | None = None) -> DataFrame:
+    """The k highest values of a dimension per upload from :func:`all_period_sums`, ties to the smaller value."""
+    sums = (every.where((F.col("dimension") == dimension) & F.col("value").isNotNull()).groupBy("upload_id", F.col("value").alias(name or dimension))
+            .agg(*[F.sum(m).alias(m) for m in ("revenue", "sales", "profit", "n_rows")]))
+    order = Window.partitionBy("upload_id").orderBy(F.col(by).desc(), F.col(name or dimension))
+    return sums.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+
+
 def sales_by_category(lines: DataFrame) -> DataFrame:
     return top_by_sales(lines, "category", 12).select("upload_id", "category", "sales", "rank")
 
@@ -328,8 +352,13 @@ def revenue_trend_line(lines: DataFrame, horizon: int = 4) -> DataFrame:
     Periods count by their ordinal, so a gap of two months is two steps. With
     fewer than two periods there is no line.
     """
+    return trend_line_of(all_period_sums(lines), horizon)
+
+
+def trend_line_of(every: DataFrame, horizon: int = 4) -> DataFrame:
+    """The lines of :func:`revenue_trend_line` from :func:`all_period_sums`."""
     x, y = F.col("period_ord").cast("double"), F.when(F.col("period_ord").isNotNull(), F.col("revenue"))
-    fit = all_period_sums(lines).groupBy("upload_id").agg(
+    fit = every.groupBy("upload_id").agg(
         F.count("period_ord").alias("n_periods"), F.regr_slope(y, x).alias("slope"), F.regr_r2(y, x).alias("r2"),
         F.avg(x).alias("_x"), F.avg(y).alias("_y"), F.max(x).alias("_last"), (F.max(y) > F.min(y)).alias("_varies"))
     line = F.transform(F.sequence(F.lit(1), F.lit(horizon)),
@@ -361,16 +390,14 @@ def all_uploads_kpis(lines: DataFrame) -> DataFrame:
 
 def chart_recommendations(lines: DataFrame) -> DataFrame:
     """Chart type, axes and value format per upload for the five executive breakdowns."""
-    return charts_of(lines, all_period_sums(lines))
+    return charts_of(all_period_sums(lines, DIMENSIONS))
 
 
-def charts_of(lines: DataFrame, every: DataFrame) -> DataFrame:
-    """The choices of :func:`chart_recommendations` from the rows and their :func:`all_period_sums`."""
-    n_periods = every.groupBy("upload_id").agg(F.count("period").alias("n_periods"))
-    n_keys = lines.groupBy("upload_id").agg(*[
-        F.least(F.count_distinct(trimmed_or_null(c)), F.lit(k)).alias(name)
+def charts_of(every: DataFrame) -> DataFrame:
+    """The choices of :func:`chart_recommendations` from :func:`all_period_sums` with all dimensions."""
+    j = every.groupBy("upload_id").agg(F.count(F.when(F.col("dimension").isNull(), F.col("period"))).alias("n_periods"), *[
+        F.least(F.count_distinct(F.when(F.col("dimension") == c, F.col("value"))), F.lit(k)).alias(name)
         for c, k, name in (("category", 12, "n_cat"), ("region", 10, "n_reg"), ("product", 10, "n_prod"))])
-    j = n_keys.join(n_periods, "upload_id", "left").fillna(0)
 
     def chart(name, n, typ, x, ys):
         return F.struct(F.lit(name).alias("chart"), F.col(n).cast("long").alias("n_points"), typ.alias("type"),

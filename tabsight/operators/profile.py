@@ -23,26 +23,9 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def _flag_columns(columns: list[str]) -> list[Column]:
-    flags = []
-    for c in columns:
-        present = is_present(c)
-        flags += [F.col(c).isNotNull().alias(f"_nn_{c}"), present.alias(f"_p_{c}"),
-                  (present & parse_number(c).isNotNull()).alias(f"_n_{c}"),
-                  (present & parse_date(c).isNotNull()).alias(f"_d_{c}")]
-    return flags
-
-
-def parsed_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
-    """Per row and value column: non-null, present, parses-as-number and parses-as-date flags.
-
-    Each cell is parsed once here; aggregates then only reference the flags.
-    """
-    return lines.select("upload_id", "line_no", *_flag_columns(columns))
-
-
 def with_parse_flags(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS) -> DataFrame:
-    """The rows with parsed values ``_nv_c`` (number), ``_dv_c`` (date) and the flags of :func:`parsed_flags`.
+    """The rows with parsed values ``_nv_c`` (number), ``_dv_c`` (date) and
+    flags: ``_nn_c`` (non-null), ``_p_c`` (present), ``_n_c`` and ``_d_c`` (present and a number or a date).
 
     Values are parsed in one projection and the flags derived from them in
     the next, so every cell is parsed once however often it is used.
@@ -65,15 +48,15 @@ def column_profile(lines: DataFrame, columns: list[str] = LEDGER_VALUE_COLUMNS)
     Columns per value column ``c``: ``has_c`` (non-null in some row),
     ``present_c``, ``numeric_c``, ``date_c``, ``type_c``.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows"), last_slice()]
-    for c in columns:
-        aggs += [
-            F.max(F.col(f"_nn_{c}")).alias(f"has_{c}"),
-            _count_if(F.col(f"_p_{c}")).alias(f"present_{c}"),
-            _count_if(F.col(f"_n_{c}")).alias(f"numeric_{c}"),
-            _count_if(F.col(f"_d_{c}")).alias(f"date_{c}"),
-        ]
-    prof = parsed_flags(lines, columns).groupBy("upload_id").agg(*aggs)
+    # One row per cell keeps the generated code small: nine columns side by side take longer to compile than to run.
+    cells = lines.select("upload_id", "line_no", F.posexplode(F.array(*columns)).alias("at", "cell"))
+    present, number, day = is_present("cell"), parse_number("cell").isNotNull(), parse_date("cell").isNotNull()
+    counts = cells.groupBy("upload_id", "at").agg(
+        F.count(F.lit(1)).alias("n_rows"), last_slice(), (F.count("cell") > 0).alias("has"), F.count_if(present).alias("present"),
+        F.count_if(present & number).alias("numeric"), F.count_if(present & day).alias("date"))
+    prof = counts.groupBy("upload_id").agg(F.max("n_rows").alias("n_rows"), F.max("_last_slice").alias("_last_slice"), *[
+        F.max(F.when(F.col("at") == i, F.col(part))).alias(f"{part}_{c}")
+        for i, c in enumerate(columns) for part in ("has", "present", "numeric", "date")])
     for c in columns:
         n, num, dt = F.col(f"present_{c}"), F.col(f"numeric_{c}"), F.col(f"date_{c}")
         prof = prof.withColumn(

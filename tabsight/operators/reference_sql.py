@@ -621,3 +621,17 @@ reviewed AS ({PRODUCT_SENTIMENT_SUMMARY_SQL})
 SELECT coalesce(s.product, r.product) AS product, coalesce(sales, 0) AS sales, coalesce(profit, 0) AS profit,
        coalesce(n_sales, 0) AS n_sales, coalesce(r.n_rows, 0) AS n_texts, positive_pct, negative_pct, avg_rating
 FROM sold s FULL JOIN reviewed r ON s.product = r.product"""
+
+_BY_DIMENSION = " UNION ALL ".join(
+    f"SELECT upload_id, period_ord, revenue, '{d}' AS dimension, coalesce({label_or_null(d)}, 'Unknown') AS value, "
+    f"max({d} IS NOT NULL) OVER (PARTITION BY upload_id) AS has FROM periods" for d in ("region", "category", "product"))
+EXPLAIN_REVENUE_CHANGE_SQL = f"""
+WITH {_LAST_TWO_CTE},
+ends AS (SELECT upload_id, max(period_ord) FILTER (WHERE rk = 1) AS last, max(period_ord) FILTER (WHERE rk = 2) AS before,
+                max(revenue) FILTER (WHERE rk = 1) - max(revenue) FILTER (WHERE rk = 2) AS whole FROM ranked GROUP BY 1),
+cells AS ({_BY_DIMENSION}),
+parts AS (
+  SELECT upload_id, dimension, value, whole, coalesce(sum(revenue) FILTER (WHERE period_ord = last), 0.0) AS cur,
+         coalesce(sum(revenue) FILTER (WHERE period_ord = before), 0.0) AS prev
+  FROM cells JOIN ends USING (upload_id) WHERE has AND period_ord IN (last, before) GROUP BY 1, 2, 3, 4)
+SELECT upload_id, dimension, value, cur, prev, cur - prev AS change, CASE WHEN whole <> 0 THEN (cur - prev) / whole END AS share FROM parts"""

@@ -37,6 +37,7 @@ REFERENCE_SQL: dict[str, str] = {
     "negative_keywords": operators_sql.NEGATIVE_KEYWORDS_SQL,
     "normalize_whitespace": operators_sql.NORMALIZE_WHITESPACE_SQL,
     "period_change": operators_sql.PERIOD_CHANGE_SQL,
+    "explain_revenue_change": operators_sql.EXPLAIN_REVENUE_CHANGE_SQL,
     "period_trend": operators_sql.PERIOD_TREND_SQL,
     "preview_rows": operators_sql.PREVIEW_ROWS_SQL,
     "product_sentiment_summary": operators_sql.PRODUCT_SENTIMENT_SUMMARY_SQL,

@@ -69,9 +69,9 @@ def test_clean_uploads_and_audit(spark):
 def test_ledger_cards_hold_no_text_figures(spark):
     df = ledger(spark, [dict(line_id=1, upload_id=1, line_no=1, cost="40", units="3"), dict(line_id=2, upload_id=1, line_no=2, cost="60", units="4"),
                         dict(line_id=3, upload_id=2, line_no=1, region="North")])
-    got = {(r.upload_id, r.card): (r.label, r.value, r.trend) for r in findings.ledger_descriptive_cards(df).collect()}
-    assert got == {(1, 1): ("Records", 2.0, "neutral"), (1, 2): ("Numeric Total", 100.0, "neutral"),
-                   (1, 3): ("Second Numeric Total", 7.0, "neutral"), (2, 1): ("Records", 1.0, "neutral")}
+    got = {(r.upload_id, r.card): (r.measure, r.value, r.trend) for r in findings.ledger_descriptive_cards(df).collect()}
+    assert got == {(1, 1): ("records", 2.0, "neutral"), (1, 2): ("cost", 100.0, "neutral"),
+                   (1, 3): ("units", 7.0, "neutral"), (2, 1): ("records", 1.0, "neutral")}
 
 
 def test_approx_distinct_products_within_bound(spark):
@@ -95,3 +95,5 @@ def test_every_file_and_request_gets_one_report_row(spark):
     report = json.loads(got[1].report)
     assert report["executive"]["kpis"][0]["metric"] == "revenue" and report["executive"]["kpis"][0]["value"] == 12.0
     assert {r["region"]: r["sales"] for r in report["executive"]["regionalPerformance"]} == {"North": 5.0, "South": 7.0}
+    assert [(c["measure"], c["value"]) for c in report["descriptive"]["kpis"]] == [("records", 2.0), ("revenue", 12.0)]
+    assert "'South'" in report["prescriptive"]["narrative"] and len(report["prescriptive"]["recommendations"]) == 3
