@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from bisect import bisect_left
 from functools import lru_cache
 
@@ -15,10 +16,10 @@ from tabsight.llm.shared import map_texts
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces of text whose ids a Python worker keeps at most before it starts anew; about 50 MB.
+# Pieces of text whose ids a Python worker keeps at most before it starts anew; about 45 MB.
 CACHED_PIECES = 200_000
-# Pairs of neighbouring tokens whose validity it keeps; about 80 MB.
-CACHED_PAIRS = 400_000
+# Pairs of neighbouring tokens whose validity it keeps; about 25 MB.
+CACHED_PAIRS = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,7 +40,7 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self.follows: dict[tuple[bytes, bytes], bool] = {}
+        self.follows: dict[int, bool] = {}
 
     def _merge(self, data: bytes) -> list[bytes]:
         """BPE by its definition: join the neighbours of lowest rank until none are left."""
@@ -52,12 +53,15 @@ class PrefixEncoder:
         return parts
 
     def _valid(self, before: bytes, token: bytes) -> bool:
-        pair = before, token
-        if pair not in self.follows:
+        if not before:
+            return self._merge(token) == [token]
+        pair = self.ranks[before] << 32 | self.ranks[token]
+        valid = self.follows.get(pair)
+        if valid is None:
             if len(self.follows) >= CACHED_PAIRS:
                 self.follows.clear()
-            self.follows[pair] = self._merge(before + token) == [x for x in pair if x]
-        return self.follows[pair]
+            valid = self.follows[pair] = self._merge(before + token) == [before, token]
+        return valid
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """Fill in the last token of each prefix of ``data`` beyond those that ``last`` holds."""
@@ -90,24 +94,28 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.bytes = PrefixEncoder(ranks)
         self.pattern = regex.compile(pattern)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, array] = {}
 
-    def piece(self, text: str) -> list[int]:
+    def piece(self, text: str) -> array:
         ids = self.known.get(text)
         if ids is None:
             if len(self.known) >= CACHED_PIECES:
                 self.known.clear()
-            ids = self.bytes.encode(text.encode("utf-8", "replace"))
+            ids = array("i", self.bytes.encode(text.encode("utf-8", "replace")))
             if len(text) < 100:
                 self.known[text] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self.pattern.findall(text):
-            ids += self.piece(piece)
+    def encode_array(self, text: str) -> array:
+        """The ids in four bytes each."""
+        ids = array("i")
+        for piece in self.pattern.finditer(text):
+            ids += self.piece(piece[0])
         return ids
 
+    def encode(self, text: str) -> list[int]:
+        return self.encode_array(text).tolist()
+
     def decode(self, ids: list[int]) -> bytes:
         return self.bytes.decode(ids)
 
@@ -168,7 +176,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "t
         encoder = worker_encoder(frozenset(shared.value.items()))
 
         def encode(text: str) -> tuple:
-            ids = np.array(encoder.encode(text), np.int32)
+            ids = np.frombuffer(encoder.encode_array(text), np.int32)
             return ids, len(ids)
         return encode
 
