@@ -16,10 +16,10 @@ from tabsight.llm.shared import map_texts
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces of text whose ids a Python worker keeps at most before it starts anew; about 45 MB.
-CACHED_PIECES = 200_000
-# Pairs of neighbouring tokens whose validity it keeps; about 25 MB.
-CACHED_PAIRS = 200_000
+# Pieces of text whose ids a Python worker keeps at most before it starts anew; about 85 MB.
+CACHED_PIECES = 400_000
+# Pairs of neighbouring tokens whose validity it keeps; about 50 MB.
+CACHED_PAIRS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -52,23 +52,26 @@ class PrefixEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _valid(self, before: bytes, token: bytes) -> bool:
-        if not before:
-            return self._merge(token) == [token]
-        pair = self.ranks[before] << 32 | self.ranks[token]
-        valid = self.follows.get(pair)
-        if valid is None:
-            if len(self.follows) >= CACHED_PAIRS:
-                self.follows.clear()
-            valid = self.follows[pair] = self._merge(before + token) == [before, token]
+    def _judge(self, before: bytes, token: bytes, pair: int) -> bool:
+        """Whether BPE leaves two tokens side by side, remembered under their ranks."""
+        if len(self.follows) >= CACHED_PAIRS:
+            self.follows.clear()
+        valid = self.follows[pair] = self._merge(before + token) == [x for x in (before, token) if x]
         return valid
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """Fill in the last token of each prefix of ``data`` beyond those that ``last`` holds."""
+        rank_of, known = self.ranks.get, self.follows.get
         for end in range(len(last) + 1, len(data) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = data[start:end]
-                if token in self.ranks and self._valid(last[start - 1] if start else b"", token):
+                rank = rank_of(token)
+                if rank is None:
+                    continue
+                before = last[start - 1] if start else b""
+                pair = (rank_of(before) + 1 if start else 0) << 32 | rank
+                valid = known(pair)
+                if self._judge(before, token, pair) if valid is None else valid:
                     last.append(token)
                     break
             else:
