@@ -7,7 +7,9 @@ import hashlib
 from array import array
 from bisect import bisect_left
 from functools import lru_cache
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
@@ -41,6 +43,10 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
         self.follows: dict[int, bool] = {}
+        self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte, here a character each
+        for token, rank in ranks.items():
+            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.endings.make_automaton()
 
     def _merge(self, data: bytes) -> list[bytes]:
         """BPE by its definition: join the neighbours of lowest rank until none are left."""
@@ -52,30 +58,30 @@ class PrefixEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _judge(self, before: bytes, token: bytes, pair: int) -> bool:
+    def _judge(self, before: int | None, rank: int, pair: int) -> bool:
         """Whether BPE leaves two tokens side by side, remembered under their ranks."""
         if len(self.follows) >= CACHED_PAIRS:
             self.follows.clear()
-        valid = self.follows[pair] = self._merge(before + token) == [x for x in (before, token) if x]
+        tokens = [self.tokens[x] for x in (before, rank) if x is not None]
+        valid = self.follows[pair] = self._merge(b"".join(tokens)) == tokens
         return valid
 
-    def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
-        """Fill in the last token of each prefix of ``data`` beyond those that ``last`` holds."""
-        rank_of, known = self.ranks.get, self.follows.get
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = data[start:end]
-                rank = rank_of(token)
-                if rank is None:
+    def extend(self, data: bytes, last: list[int]) -> list[int]:
+        """Fill in the last token's id of each prefix of ``data`` beyond those that ``last`` holds."""
+        known, done = self.follows.get, len(last)
+        for end, (rank, size) in self.endings.iter(data.decode("latin-1"), max(0, done - self.longest)):
+            if end != done:
+                if end < done:  # found already
                     continue
-                before = last[start - 1] if start else b""
-                pair = (rank_of(before) + 1 if start else 0) << 32 | rank
-                valid = known(pair)
-                if self._judge(before, token, pair) if valid is None else valid:
-                    last.append(token)
-                    break
-            else:
-                raise ValueError("the vocabulary lacks single bytes")
+                break
+            before = last[end - size] if size <= end else None
+            pair = (0 if before is None else before + 1) << 32 | rank
+            valid = known(pair)
+            if self._judge(before, rank, pair) if valid is None else valid:
+                last.append(rank)
+                done += 1
+        if done < len(data):
+            raise ValueError("the vocabulary lacks single bytes")
         return last
 
     def encode(self, data: bytes) -> list[int]:
@@ -83,8 +89,8 @@ class PrefixEncoder:
             return [self.ranks[data]]
         last, end, found = self.extend(data, []), len(data), []
         while end:
-            found.append(self.ranks[last[end - 1]])
-            end -= len(last[end - 1])
+            found.append(last[end - 1])
+            end -= len(self.tokens[found[-1]])
         return found[::-1]
 
     def decode(self, ids: list[int]) -> bytes:
@@ -111,9 +117,9 @@ class TextEncoder:
 
     def encode_array(self, text: str) -> array:
         """The ids in four bytes each."""
-        ids = array("i")
-        for piece in self.pattern.finditer(text):
-            ids += self.piece(piece[0])
+        ids, known = array("i"), self.known
+        for piece in map(itemgetter(0), self.pattern.finditer(text)):
+            ids += known.get(piece) or self.piece(piece)
         return ids
 
     def encode(self, text: str) -> list[int]:
