@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabsight.functions.cells import normalize_ws, parse_date, parse_number, plain_number, trim_ws
 from tabsight.operators.profile import column_profile, row_is_valid, unpivot_profile, with_upload_types
-from tabsight.plans.ranking import exact_quantiles
+from tabsight.plans.ranking import exact_quantiles, join_upload_facts, last_slice
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS, LEDGER_NUMERIC_CANDIDATES, LEDGER_VALUE_COLUMNS
 
 UNSPECIFIED = "Unspecified"
@@ -178,7 +178,7 @@ def _clean_valid(valid: DataFrame) -> DataFrame:
     fills = column_fills(valid).select("upload_id", "column_name", F.coalesce(plain_number(F.col("median")), "mode").alias("fill"))
     fill_wide = fills.groupBy("upload_id").agg(*[
         F.max(F.when(F.col("column_name") == c, F.col("fill"))).alias(f"fill_{c}") for c in LEDGER_VALUE_COLUMNS])
-    joined = valid.join(fill_wide, "upload_id", "left")
+    joined = join_upload_facts(valid, valid.groupBy("upload_id").agg(last_slice()).join(fill_wide, "upload_id", "left"))
     outs, imputed = [], []
     for c in LEDGER_VALUE_COLUMNS:
         typ = F.col(f"type_{c}")

@@ -44,6 +44,11 @@ def join_upload_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.withColumn("_slice", _slice()).join(sliced, ["upload_id", "_slice"]).drop("_slice")
 
 
+def rows_of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows (with ``line_no``) of the given uploads; a hot upload stays spread over many tasks."""
+    return join_upload_facts(rows, rows.groupBy("upload_id").agg(last_slice()).join(uploads, "upload_id", "left_semi"))
+
+
 def row_positions(df: DataFrame, group_cols: list[str], seq_col: str, tiebreak_col: str,
                   out_col: str = "row_index", chunk_width: int = DEFAULT_CHUNK_WIDTH,
                   groups: DataFrame | None = None) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.functions.cells import is_present, parse_date, parse_number, trimmed_or_null
+from tabsight.functions.cells import parse_date, trimmed_or_null
 from tabsight.operators.kpis import metric_columns
-from tabsight.operators.profile import NUMERIC_SHARE
+from tabsight.plans.bound_records import bound_records, ledger_rows
 from tabsight.plans.ranking import join_upload_facts, last_slice
-from tabsight.plans.reports import ROLE_TO_LEDGER
-from tabsight.sources.csv_records import bind_roles, csv_scan_raw
+from tabsight.sources.csv_records import csv_scan_raw
 from tabsight.sources.requests import ANALYZE_ROUTE, scan_requests
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS
 
@@ -25,41 +24,9 @@ def _sales(rows: DataFrame, format_name: str) -> DataFrame:
                        *[measures[m].alias(m) for m in MEASURES])
 
 
-def _column_positions(cells: DataFrame) -> DataFrame:
-    """Per source, a map from each bound role to its column, and under ``first`` the first numeric column."""
-    present = is_present("value")
-    columns = cells.groupBy("upload_id", "column_index", "column_name").agg(
-        F.count_if(present).alias("n_present"), F.count_if(present & parse_number("value").isNotNull()).alias("n_numeric"))
-    # Measures may be written as money here, so the share of readable cells decides.
-    columns = columns.withColumn("all_plain_numbers", (F.col("n_present") > 0) & (F.col("n_numeric") >= NUMERIC_SHARE * F.col("n_present")))
-    first = (columns.where("all_plain_numbers").groupBy("upload_id").agg(F.min("column_index").alias("column_index"))
-             .select("upload_id", F.lit("first").alias("role"), "column_index"))
-    return (bind_roles(columns).select("upload_id", "role", "column_index").union(first)
-            .groupBy("upload_id").agg(F.map_from_entries(F.collect_list(F.struct("role", "column_index"))).alias("_at")))
-
-
 def _bound_rows(cells: DataFrame, sources: DataFrame) -> DataFrame:
-    """Ledger-shaped rows of the given sources, their columns chosen by role.
-
-    ``cells`` has upload_id (the source), line_no, column_index, column_name
-    and value. Roles are joined to whole records in slices, so one huge source
-    spreads over many tasks.
-    """
-    cells = cells.checkpoint()
-    records = cells.groupBy("upload_id", "line_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_index", "value"))).alias("_cells"))
-    facts = (cells.groupBy("upload_id").agg(last_slice()).join(sources, "upload_id", "left_semi")
-             .join(_column_positions(cells), "upload_id", "left"))
-
-    def at(role):
-        return F.try_element_at("_at", F.lit(role))
-
-    places = {column: at(role) for role, column in ROLE_TO_LEDGER.items()}
-    places["revenue"] = F.coalesce(at("revenue"), at("first"))
-    return join_upload_facts(records, facts).select(
-        F.col("upload_id").alias("source_id"), F.col("line_no").alias("record_no"),
-        *[F.try_element_at("_cells", place).alias(column) for column, place in places.items()],
-        F.coalesce(at("profit").isNotNull(), F.lit(False)).alias("_has_profit"), F.coalesce(at("loss").isNotNull(), F.lit(False)).alias("_has_loss"))
+    """Ledger-shaped rows of the given sources, their columns chosen by role."""
+    return ledger_rows(bound_records(cells, sources), find_dates=False).withColumnsRenamed({"upload_id": "source_id", "line_no": "record_no"})
 
 
 def unify_sales_records(uploads: DataFrame, lines: DataFrame, csv_lines: DataFrame, requests: DataFrame) -> DataFrame:

@@ -42,3 +42,19 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("order_date" not in s and "received_at" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["csv_scan", "clean_uploads"])
+def test_hot_uploads_are_not_joined_in_one_task(spark, small_dir, name):
+    """Rows are joined by upload and slice, never by upload alone."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = _plan(getattr(jobs, name)(spark, small_dir))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    joins = [line for line in plan.splitlines() if "Join [upload_id" in line and "Inner" in line]
+    assert joins and all("_slice" in line for line in joins)
