@@ -44,7 +44,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert schemas and all("order_date" not in s and "received_at" not in s for s in schemas)
 
 
-@pytest.mark.parametrize("name", ["csv_scan", "clean_uploads"])
+@pytest.mark.parametrize("name", ["csv_scan", "csv_scan_raw"])
 def test_hot_uploads_are_not_joined_in_one_task(spark, small_dir, name):
     """Rows are joined by upload and slice, never by upload alone."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
