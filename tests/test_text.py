@@ -114,6 +114,23 @@ def test_classifier_learns_lexicon_labels(spark):
     assert got.accuracy >= 0.9
 
 
+def test_classifiers_of_small_uploads_stay_in_tasks(spark, monkeypatch):
+    import random
+    rnd = random.Random(5)
+    made_up = [[" ".join([*rnd.choices(["alpha", "beta", "gamma", "delta"], k=3), rnd.choice(["good", "good", "bad"])]) for _ in range(60)] + [None, "x"]
+               for _ in range(3)]
+    fb = feedback(spark, made_up[0], upload_id=1)
+    for i in (1, 2):
+        fb = fb.unionByName(feedback(spark, made_up[i], upload_id=i + 1, start=100 * i))
+    spread = sorted(ml.train_text_classifier(fb, lexicon(spark), rows_per_task=0).collect())
+
+    def no_joint_fit(*args, **kwargs):
+        raise AssertionError("coefficients were gathered from all tasks")
+    monkeypatch.setattr(ml, "LogisticRegression", no_joint_fit)
+    assert sorted(ml.train_text_classifier(fb, lexicon(spark)).collect()) == spread
+    assert [r.status for r in spread] == ["trained"] * 3 and min(r.accuracy for r in spread) >= 0.9
+
+
 def test_current_labels_latest_wins(spark):
     import datetime as dt
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
