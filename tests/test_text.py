@@ -163,6 +163,19 @@ def test_approx_word_frequency_within_bound(spark):
     assert "common" in approx
 
 
+def test_word_summaries_merge_seldom_and_stay_small(monkeypatch):
+    import pyarrow as pa
+    merges, merge = [], stats._merge_counts
+    monkeypatch.setattr(stats, "_merge_counts", lambda counts: merges.append(len(counts)) or merge(counts))
+    monkeypatch.setattr(stats, "WORDS_AT_ONCE", 10_000)
+    # Made-up texts of 40 uploads, each with 3,000 rare words and a frequent one.
+    batches = [pa.record_batch({"upload_id": [i % 40] * 30, "words": [[f"w{i // 40 * 30 + k}", "often"] for k in range(30)]}) for i in range(4000)]
+    parts = list(stats._misra_gries(iter(batches)))
+    often = [row["count"] for part in parts for row in part.to_pylist() if row["word"] == "often"]
+    assert 40 * 3000 - 40 * 6000 / stats.MG_COUNTERS <= sum(often) <= 40 * 3000
+    assert len(merges) <= 4000 * 31 / 5_000 + 1 and max(part.num_rows for part in parts) <= 20_000
+
+
 
 def test_model_hook_scores_in_batches(spark):
     from tabsight.operators.model_hook import with_model_sentiment
