@@ -42,3 +42,8 @@ def test_whitespace_rules(spark):
     values = ["\ta  b\x00c\x1cd  ", "   ", "x", None]
     assert _eval(spark, values, normalize_ws) == ["a b c d", "", "x", None]
     assert _eval(spark, [" 　North\t"], trim_ws) == ["North"]
+
+
+def test_whitespace_between_other_letters(spark):
+    # Made-up text: every kind of white space between letters outside ASCII.
+    assert _eval(spark, ["ä  é　 \u0085~!​"], normalize_ws) == ["ä é ~!​"]

@@ -58,3 +58,8 @@ def test_hot_uploads_are_not_joined_in_one_task(spark, small_dir, name):
             spark.conf.set(key, value)
     joins = [line for line in plan.splitlines() if "Join [upload_id" in line and "Inner" in line]
     assert joins and all("_slice" in line for line in joins)
+
+
+def test_correlations_read_no_dates(spark, small_dir):
+    """Only numbers matter to them, so cells aren't read as dates as well."""
+    assert "gettimestamp" not in _plan(jobs.top_correlations(spark, small_dir))
