@@ -5,6 +5,8 @@ import os
 import pytest
 
 from tabsight import jobs
+from tabsight.operators import clean
+from tabsight.sources.tables import ledger_lines
 
 CORE_JOBS = ["financial_metrics", "executive_kpis", "sales_by_category", "top_products", "dimension_breakdown",
              "sorted_rows", "infer_column_types", "drop_invalid_rows", "score_sentiment", "word_frequency",
@@ -63,3 +65,8 @@ def test_hot_uploads_are_not_joined_in_one_task(spark, small_dir, name):
 def test_correlations_read_no_dates(spark, small_dir):
     """Only numbers matter to them, so cells aren't read as dates as well."""
     assert "gettimestamp" not in _plan(jobs.top_correlations(spark, small_dir))
+
+
+def test_fills_count_the_cells_once(spark, small_dir):
+    """Medians and modes read the stored counts, not the ledger rows again."""
+    assert "FileScan" not in _plan(clean.column_fills(clean.valid_rows(ledger_lines(spark, small_dir))))
