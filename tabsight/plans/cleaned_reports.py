@@ -11,13 +11,14 @@ from tabsight.plans.ranking import join_upload_facts
 from tabsight.sources.tables import LEDGER_LABEL_COLUMNS, LEDGER_NUMERIC_CANDIDATES, LEDGER_VALUE_COLUMNS
 
 
-def report_cleaned_ledgers(lines: DataFrame, cleaned: DataFrame) -> DataFrame:
+def report_cleaned_ledgers(lines: DataFrame, cleaned: DataFrame, prof: DataFrame | None = None) -> DataFrame:
     """One row per upload of ``lines``, its figures taken from the rows that cleaning left.
 
     Only numeric columns count as measures; the first of them stands in for a
     missing revenue column. Uploads without rows left are marked 'unclean'.
+    ``prof`` is the column profile of ``lines``, if it is known already.
     """
-    prof = column_profile(lines)
+    prof = column_profile(lines).checkpoint() if prof is None else prof  # a row per upload
     types = prof.select("upload_id", "_last_slice", *[F.when(F.col(f"has_{c}"), F.col(f"type_{c}")).alias(f"type_{c}") for c in LEDGER_VALUE_COLUMNS])
     rows = join_upload_facts(cleaned, types)
     first = F.coalesce(*[F.when(F.col(f"type_{c}") == "numeric", F.col(c)) for c in ["revenue", *LEDGER_VALUE_COLUMNS]])

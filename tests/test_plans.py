@@ -6,6 +6,7 @@ import pytest
 
 from tabsight import jobs
 from tabsight.operators import clean
+from tabsight.plans.cleaned_reports import report_cleaned_ledgers
 from tabsight.sources.tables import ledger_lines
 
 CORE_JOBS = ["financial_metrics", "executive_kpis", "sales_by_category", "top_products", "dimension_breakdown",
@@ -70,3 +71,9 @@ def test_correlations_read_no_dates(spark, small_dir):
 def test_fills_count_the_cells_once(spark, small_dir):
     """Medians and modes read the stored counts, not the ledger rows again."""
     assert "FileScan" not in _plan(clean.column_fills(clean.valid_rows(ledger_lines(spark, small_dir))))
+
+
+def test_reports_profile_the_ledger_once(spark, small_dir):
+    """Reports take column types and uploads from one stored profile, not from the ledger rows again."""
+    lines = ledger_lines(spark, small_dir)
+    assert "FileScan" not in _plan(report_cleaned_ledgers(lines, clean.clean_uploads(lines)))
