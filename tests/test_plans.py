@@ -77,3 +77,8 @@ def test_reports_profile_the_ledger_once(spark, small_dir):
     """Reports take column types and uploads from one stored profile, not from the ledger rows again."""
     lines = ledger_lines(spark, small_dir)
     assert "FileScan" not in _plan(report_cleaned_ledgers(lines, clean.clean_uploads(lines)))
+
+
+def test_narratives_score_texts_once(spark, small_dir):
+    """Rates, keywords and classifiers read the stored sentiment instead of searching the texts for terms again."""
+    assert "regexp_extract_all" not in _plan(jobs.segment_narratives(spark, small_dir))
