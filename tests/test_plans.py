@@ -7,7 +7,8 @@ import pytest
 from tabsight import jobs
 from tabsight.operators import clean
 from tabsight.plans.cleaned_reports import report_cleaned_ledgers
-from tabsight.sources.tables import ledger_lines
+from tabsight.plans.reports import feedback_reports
+from tabsight.sources.tables import ledger_lines, lexicon, read_table
 
 CORE_JOBS = ["financial_metrics", "executive_kpis", "sales_by_category", "top_products", "dimension_breakdown",
              "sorted_rows", "infer_column_types", "drop_invalid_rows", "score_sentiment", "word_frequency",
@@ -82,3 +83,8 @@ def test_reports_profile_the_ledger_once(spark, small_dir):
 def test_narratives_score_texts_once(spark, small_dir):
     """Rates, keywords and classifiers read the stored sentiment instead of searching the texts for terms again."""
     assert "regexp_extract_all" not in _plan(jobs.segment_narratives(spark, small_dir))
+
+
+def test_feedback_reports_score_texts_once(spark, small_dir):
+    """All sections read the stored sentiment instead of searching the texts for terms again."""
+    assert "regexp_extract_all" not in _plan(feedback_reports(read_table(spark, small_dir, "feedback"), lexicon(spark, small_dir)))
