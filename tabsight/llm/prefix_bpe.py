@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from array import array
 from bisect import bisect_left
 from functools import lru_cache
@@ -43,27 +44,63 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
         self.follows: dict[int, bool] = {}
+        self.halves: dict[int, tuple[int, ...] | None] = {}
         self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte, here a character each
         for token, rank in ranks.items():
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self.endings.make_automaton()
 
-    def _merge(self, data: bytes) -> list[bytes]:
-        """BPE by its definition: join the neighbours of lowest rank until none are left."""
+    def _merge(self, data: bytes, n_parts: int = 1) -> list[bytes]:
+        """BPE by its definition: join the neighbours of lowest rank until none, or only ``n_parts`` parts, are left."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > n_parts:
             rank, at = min((self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank > len(self.ranks):
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _halves(self, rank: int) -> tuple[int, ...] | None:
+        """The two tokens that BPE joins last into this one; none for a byte.
+
+        None if BPE doesn't give this token for its bytes, or joins any of its
+        parts in another order than that of their ranks.
+        """
+        if rank not in self.halves:
+            parts = self._merge(self.tokens[rank], 2)
+            halves = tuple(self.ranks[part] for part in parts) if len(parts) == 2 else ()
+            ordered = len(parts) <= 2 and all(half < rank and self._halves(half) is not None for half in halves)
+            self.halves[rank] = halves if ordered else None
+        return self.halves[rank]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether BPE leaves two tokens side by side.
+
+        Takes both apart at their common border, the last join first. They stay
+        apart unless two parts that met there would have been joined earlier.
+        """
+        if self._halves(left) is None or self._halves(right) is None:
+            tokens = [self.tokens[left], self.tokens[right]]
+            return self._merge(b"".join(tokens)) == tokens
+        until = math.inf
+        while True:
+            across = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if across is not None and across < until:
+                return False
+            of_left, of_right = self.halves[left], self.halves[right]
+            if of_left and (left > right or not of_right):
+                until, left = left, of_left[1]
+            elif of_right:  # of equal joins the left one comes first
+                until, right = right + 1, of_right[0]
+            else:
+                return True
+
     def _judge(self, before: int | None, rank: int, pair: int) -> bool:
-        """Whether BPE leaves two tokens side by side, remembered under their ranks."""
+        """Whether a token may follow another, or begin a text, remembered under their ranks."""
         if len(self.follows) >= CACHED_PAIRS:
             self.follows.clear()
-        tokens = [self.tokens[x] for x in (before, rank) if x is not None]
-        valid = self.follows[pair] = self._merge(b"".join(tokens)) == tokens
+        token = self.tokens[rank]
+        valid = self.follows[pair] = self._merge(token) == [token] if before is None else self._stay_apart(before, rank)
         return valid
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:

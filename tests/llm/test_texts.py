@@ -40,6 +40,24 @@ def test_prefix_encoder_equals_reference(ranks, reference):
         assert encoder.decode(ids) == text.encode()
 
 
+def test_neighbours_are_judged_without_merging_them_anew(monkeypatch):
+    """The rule for neighbours equals BPE by its definition, whatever the order of the ranks, and takes each token apart once."""
+    chooser, merge, merged = random.Random(4), prefix_bpe.PrefixEncoder._merge, []
+    monkeypatch.setattr(prefix_bpe.PrefixEncoder, "_merge", lambda self, *args: merged.append(args) or merge(self, *args))
+    for trial in range(100):
+        tokens = [b"a", b"b", b"c"]
+        while len(tokens) < 20:
+            token = chooser.choice(tokens) + chooser.choice(tokens)
+            tokens += [token] * (token not in tokens and len(token) < 9)
+        if trial % 2:
+            chooser.shuffle(tokens)
+        encoder = prefix_bpe.PrefixEncoder({token: rank for rank, token in enumerate(tokens)})
+        merged.clear()
+        found = {(a, b): encoder._judge(a, b, a + 1 << 32 | b) for a in range(20) for b in range(20)}
+        assert trial % 2 or len(merged) <= 20 + sum(halves is None for halves in encoder.halves.values()) * 40
+        assert found == {(a, b): merge(encoder, tokens[a] + tokens[b]) == [tokens[a], tokens[b]] for a, b in found}
+
+
 def test_edits_equal_encoding_anew(ranks, reference):
     chooser, encoder = random.Random(2), prefix_bpe.TextEncoder(ranks)
     for _ in range(400):
